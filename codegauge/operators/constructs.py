@@ -23,17 +23,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from codegauge.operators.tokens import RESERVED_WORDS
+from codegauge.session import materialize
 
 FILE = ["project_id", "path"]
 CONSTRUCT_COLUMNS = ["project_id", "path", "kind", "name", "line", "start_offset",
                      "end_line", "end_offset", "has_others", "has_null"]
 
-_FORWARD = Window.partitionBy(*FILE).orderBy("line", "start_offset")
-_BEFORE = _FORWARD.rowsBetween(Window.unboundedPreceding, -1)
-_UPTO = _FORWARD.rowsBetween(Window.unboundedPreceding, 0)
-# Reversed order: the rows "before" a token here are the tokens after it.
-_AFTER = (Window.partitionBy(*FILE).orderBy(F.desc("line"), F.desc("start_offset"))
-          .rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _forward():
+    return Window.partitionBy(*FILE).orderBy("line", "start_offset")
+
+
+def _before():
+    return _forward().rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _upto():
+    return _forward().rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _after():
+    """Reversed order: the rows "before" a token here are the tokens after it."""
+    return (Window.partitionBy(*FILE).orderBy(F.desc("line"), F.desc("start_offset"))
+            .rowsBetween(Window.unboundedPreceding, -1))
+
 
 _NOT_A_BODY_AFTER_IS = ["new", "abstract", "null", "separate", "(", "[", "<>"]
 _FRAME_OWNERS = ["procedure", "function", "package", "task", "protected", "entry"]
@@ -60,17 +74,17 @@ def code_stream(tokens: DataFrame) -> DataFrame:
                     .when((F.col("t") == "record") & (F.col("prev_t") == "end"), -1)
                     .otherwise(0))
     neighbours = code.withColumns({
-        "idx": F.row_number().over(_FORWARD),
-        "depth": (F.sum(opens - closes).over(_UPTO) - opens).cast("int"),
-        "prev_t": F.lag("t").over(_FORWARD),
-        "next_t": F.lead("t").over(_FORWARD),
-        "next_kind": F.lead("kind").over(_FORWARD),
-        "next_line": F.lead("line").over(_FORWARD),
-        "next_end": F.lead("end_offset").over(_FORWARD),
-        "prev_line": F.lag("line").over(_FORWARD),
-        "prev_end": F.lag("end_offset").over(_FORWARD),
+        "idx": F.row_number().over(_forward()),
+        "depth": (F.sum(opens - closes).over(_upto()) - opens).cast("int"),
+        "prev_t": F.lag("t").over(_forward()),
+        "next_t": F.lead("t").over(_forward()),
+        "next_kind": F.lead("kind").over(_forward()),
+        "next_line": F.lead("line").over(_forward()),
+        "next_end": F.lead("end_offset").over(_forward()),
+        "prev_line": F.lag("line").over(_forward()),
+        "prev_end": F.lag("end_offset").over(_forward()),
     })
-    return neighbours.withColumn("in_record", F.sum(record_delta).over(_UPTO) > 0)
+    return neighbours.withColumn("in_record", F.sum(record_delta).over(_upto()) > 0)
 
 
 def _with_context(code: DataFrame) -> DataFrame:
@@ -81,16 +95,16 @@ def _with_context(code: DataFrame) -> DataFrame:
     pos = F.struct("line", "end_offset")
     return code.withColumns({
         # forwards: the next ';' (statement end) and stop words at depth 0
-        "next_semi": _last(t == ";", pos, _AFTER),
-        "next_loop_stop": _last(d0 & t.isin("loop", ";"), t, _AFTER),
-        "next_is_stop": _last(d0 & t.isin("is", ";"), F.struct("t", "next_t"), _AFTER),
-        "next_choice_stop": _last(d0 & t.isin("=>", ";", "others"), t, _AFTER),
+        "next_semi": _last(t == ";", pos, _after()),
+        "next_loop_stop": _last(d0 & t.isin("loop", ";"), t, _after()),
+        "next_is_stop": _last(d0 & t.isin("is", ";"), F.struct("t", "next_t"), _after()),
+        "next_choice_stop": _last(d0 & t.isin("=>", ";", "others"), t, _after()),
         # backwards: what a keyword belongs to
-        "before_names": _last(~skippable, t, _BEFORE),
+        "before_names": _last(~skippable, t, _before()),
         "frame_owner": _last(d0 & t.isin(*_FRAME_OWNERS, "type", "subtype", "case", ";"),
-                             F.struct("t", "prev_t"), _BEFORE),
+                             F.struct("t", "prev_t"), _before()),
         "arrow_owner": _last(d0 & t.isin("when", "with", ",", ";", "is", "then", "else", "begin",
-                                         "loop", "do", "select", "exception"), t, _BEFORE),
+                                         "loop", "do", "select", "exception"), t, _before()),
     })
 
 
@@ -163,8 +177,10 @@ aggregate(
 """
 
 
-def _block_events(c: DataFrame) -> DataFrame:
+def _block_op(c: DataFrame) -> tuple[Column, Column]:
+    """(op, frame) of a depth-0 block keyword for the stack fold, else NULLs."""
     t, prev = F.col("t"), F.col("prev_t")
+    d0 = F.col("depth") == 0
     not_after_end = ~F.coalesce(prev == "end", F.lit(False))
     opener = (F.when(F.col("is_frame") | (t == "declare"), F.lit("DECL"))
               .when(t.isin("if", "case", "select", "loop") & not_after_end, F.upper(t))
@@ -176,31 +192,30 @@ def _block_events(c: DataFrame) -> DataFrame:
           .when(t == "end", F.lit("pop"))
           .when((t == "when") & F.col("next_choice_stop").isin("=>", "others"), F.lit("when"))
           .when(F.col("is_null_stmt"), F.lit("null")))
-    payload = F.struct("line", "start_offset", "end_offset", "prev_line", "prev_end",
-                       (F.col("next_choice_stop") == "others").alias("has_others"))
-    return (c.where(F.col("depth") == 0)
-            .select(*FILE, F.col("idx").cast("int").alias("idx"), op.alias("op"),
-                    opener.alias("frame"), payload.alias("p"))
-            .where(F.col("op").isNotNull()))
+    return F.when(d0, op), F.when(d0, opener)
 
 
-def _handlers(c: DataFrame) -> DataFrame:
-    """Exception-handler alternatives with their extent and direct null statements."""
-    events = (_block_events(c)
+def _handlers(events: DataFrame) -> DataFrame:
+    """Exception-handler alternatives with their extent and direct null statements.
+
+    ``events`` holds the depth-0 block keywords of each file (idx, op, frame
+    and the position payload ``p``).
+    """
+    folded = (events
               .groupBy(*FILE)
               .agg(F.array_sort(F.collect_list(F.struct("idx", "op", "frame", "p"))).alias("events"))
               .select(*FILE, F.explode(F.expr(_FOLD)).alias("e"))
               .select(*FILE, "e.idx", "e.op", "e.height", "e.top", "e.p.*"))
-    joined = events.where(F.col("top") == "EXC")
+    in_handler_part = folded.where(F.col("top") == "EXC")
     boundary = F.col("op").isin("when", "pop")
     per_height = Window.partitionBy(*FILE, "height").orderBy("idx")
-    grouped = joined.withColumn("grp", F.sum(boundary.cast("int")).over(per_height))
+    grouped = in_handler_part.withColumn("grp", F.sum(boundary.cast("int")).over(per_height))
     per_alternative = Window.partitionBy(*FILE, "height", "grp")
     marked = (grouped
               .withColumn("has_null", F.max((F.col("op") == "null").cast("int")).over(per_alternative) > 0)
               .where(boundary)
-              .withColumn("end_line", F.lead("prev_line").over(per_height))
-              .withColumn("end_at", F.lead("prev_end").over(per_height)))
+              .withColumns({"end_line": F.lead("prev_line").over(per_height),
+                            "end_at": F.lead("prev_end").over(per_height)}))
     return (marked.where(F.col("op") == "when")
             .select(*FILE, F.lit("handler").alias("kind"), F.lit("when").alias("name"),
                     "line", "start_offset",
@@ -209,25 +224,16 @@ def _handlers(c: DataFrame) -> DataFrame:
                     "has_others", "has_null"))
 
 
-def _attributes(c: DataFrame) -> DataFrame:
-    """Attribute references: the prefix name (dotted parts, indexes) through the attribute."""
+def _prefix_start(c: DataFrame) -> Column:
+    """For an attribute tick: where its prefix name starts (walking back over
+    dotted components and bracketed indexes), as struct(line, start_offset)."""
     t = F.col("t")
     # Opening brackets belong to the depth they open, so they break a prefix there.
     pdepth = F.when(t.isin("(", "["), F.col("depth") + 1).otherwise(F.col("depth"))
     reserved = t.isin(*RESERVED_WORDS) & (F.col("kind") == "word")
-    chain = (((F.col("kind") == "word") & (~reserved | (t == "all")))
-             | t.isin(".", ")", "]") | F.col("is_tick")) & ~t.isin("(", "[")
-    by_depth = Window.partitionBy(*FILE, "pdepth").orderBy("idx")
-    starts = (c.withColumns({"pdepth": pdepth, "chain": chain})
-              .withColumn("run_start", F.col("chain") & ~F.coalesce(F.lag("chain").over(by_depth), F.lit(False)))
-              .withColumn("prefix", _last(F.col("run_start"), F.struct("line", "start_offset"),
-                                          by_depth.rowsBetween(Window.unboundedPreceding, 0))))
-    return (starts.where("is_tick")
-            .select(*FILE, F.lit("attribute").alias("kind"), F.col("next_t").alias("name"),
-                    F.col("prefix.line").alias("line"), F.col("prefix.start_offset").alias("start_offset"),
-                    F.col("next_line").alias("end_line"), F.col("next_end").alias("end_offset"),
-                    F.lit(None).cast("boolean").alias("has_others"),
-                    F.lit(None).cast("boolean").alias("has_null")))
+    chain = ((((F.col("kind") == "word") & (~reserved | (t == "all")))
+              | t.isin(".", ")", "]") | F.col("is_tick")) & ~t.isin("(", "["))
+    return pdepth, chain
 
 
 def source_constructs(tokens: DataFrame) -> DataFrame:
@@ -236,33 +242,49 @@ def source_constructs(tokens: DataFrame) -> DataFrame:
     kinds: if, elsif, case, for, while, bool_op, handler, null_stmt, subp_body,
     goto, pragma, use_package, attribute.  Positions start at the construct's
     first token; the end is that of its last token, on that token's own line.
+
+    One pass over the code tokens yields both the construct rows and the
+    block events of the stack fold; that small table is stored once, and the
+    handler alternatives are folded from it.
     """
     c = _flags(_with_context(code_stream(tokens)))
-    none_b = F.lit(None).cast("boolean")
-
-    def simple(flag: str, kind: str, end: Column | None = None, name: Column | None = None):
-        end = end if end is not None else F.struct("line", "end_offset")
-        return (c.where(F.col(flag))
-                .select(*FILE, F.lit(kind).alias("kind"),
-                        (name if name is not None else F.col("t")).alias("name"),
-                        "line", "start_offset",
-                        F.coalesce(end.line, F.col("line")).alias("end_line"),
-                        F.coalesce(end.end_offset, F.col("end_offset")).alias("end_offset"),
-                        none_b.alias("has_others"), none_b.alias("has_null")))
-
+    pdepth, chain = _prefix_start(c)
+    by_depth = Window.partitionBy(*FILE, "pdepth").orderBy("idx")
+    c = (c.withColumns({"pdepth": pdepth, "chain": chain})
+         .withColumn("run_start", F.col("chain") & ~F.coalesce(F.lag("chain").over(by_depth), F.lit(False)))
+         .withColumn("prefix", F.last(F.when(F.col("run_start"), F.struct("line", "start_offset")), True)
+                     .over(by_depth.rowsBetween(Window.unboundedPreceding, 0))))
     semi = F.col("next_semi")
-    parts = [
-        simple("is_if", "if"), simple("is_elsif", "elsif"), simple("is_case", "case"),
-        simple("is_while", "while"), simple("is_for", "for"), simple("is_bool_op", "bool_op"),
-        simple("is_null_stmt", "null_stmt", end=semi),
-        simple("is_subp_body", "subp_body"),
-        simple("is_goto", "goto", end=semi),
-        simple("is_pragma", "pragma", end=semi, name=F.col("next_t")),
-        simple("is_use_package", "use_package", end=semi),
-        _handlers(c),
-        _attributes(c),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*CONSTRUCT_COLUMNS)
+    kinds = [("is_if", "if"), ("is_elsif", "elsif"), ("is_case", "case"), ("is_while", "while"),
+             ("is_for", "for"), ("is_bool_op", "bool_op"), ("is_null_stmt", "null_stmt"),
+             ("is_subp_body", "subp_body"), ("is_goto", "goto"), ("is_pragma", "pragma"),
+             ("is_use_package", "use_package"), ("is_tick", "attribute")]
+    kind = F.lit(None).cast("string")
+    for flag, name in reversed(kinds):
+        kind = F.when(F.col(flag), F.lit(name)).otherwise(kind)
+    k = F.col("kind_")
+    ends_at_semi = k.isin("null_stmt", "goto", "pragma", "use_package")
+    name = (F.when(k == "pragma", F.col("next_t")).when(k == "attribute", F.col("next_t"))
+            .otherwise(F.col("t")))
+    line = F.when(k == "attribute", F.col("prefix.line")).otherwise(F.col("line"))
+    start = F.when(k == "attribute", F.col("prefix.start_offset")).otherwise(F.col("start_offset"))
+    end_line = (F.when(k == "attribute", F.col("next_line"))
+                .when(ends_at_semi, F.coalesce(semi.line, F.col("line"))).otherwise(F.col("line")))
+    end = (F.when(k == "attribute", F.col("next_end"))
+           .when(ends_at_semi, F.coalesce(semi.end_offset, F.col("end_offset"))).otherwise(F.col("end_offset")))
+    op, frame = _block_op(c)
+    payload = F.struct("line", "start_offset", "end_offset", "prev_line", "prev_end",
+                       (F.col("next_choice_stop") == "others").alias("has_others"))
+    rows = (c.withColumns({"kind_": kind, "op": op, "frame": frame})
+            .where(F.col("kind_").isNotNull() | F.col("op").isNotNull())
+            .select(*FILE, F.col("idx").cast("int").alias("idx"), F.col("kind_").alias("kind"),
+                    name.alias("name"), line.cast("int").alias("line"), start.cast("int").alias("start_offset"),
+                    end_line.cast("int").alias("end_line"), end.cast("int").alias("end_offset"),
+                    "op", "frame", payload.alias("p")))
+    rows = materialize(rows)
+    none_b = F.lit(None).cast("boolean")
+    simple = rows.where(F.col("kind").isNotNull()).select(
+        *FILE, "kind", "name", "line", "start_offset", "end_line", "end_offset",
+        none_b.alias("has_others"), none_b.alias("has_null"))
+    handlers = _handlers(rows.where(F.col("op").isNotNull()).select(*FILE, "idx", "op", "frame", "p"))
+    return simple.unionByName(handlers).select(*CONSTRUCT_COLUMNS)

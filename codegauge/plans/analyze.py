@@ -21,6 +21,7 @@ from codegauge.operators.metrics import (file_complexity, file_line_metrics, fil
                                          file_structure_metrics)
 from codegauge.operators.tokens import source_tokens
 from codegauge.sources.files import main_source_files, source_quarantine
+from codegauge.session import materialize
 from codegauge.sources.tables import CodeTables
 
 ISSUE_COLUMNS = ["project_id", "path", "engine", "rule_id", "type", "severity", "quality", "impact",
@@ -57,7 +58,7 @@ class SourceAnalysis:
 
     @cached_property
     def tokens(self) -> DataFrame:
-        return source_tokens(self.lines)
+        return materialize(source_tokens(self.lines))
 
     @cached_property
     def constructs(self) -> DataFrame:

@@ -97,3 +97,57 @@ def long_line_effort_by_project(spark: SparkSession, data_dir: str) -> DataFrame
 def analyze_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every built-in issue of every main Ada file, anchored, with rule metadata."""
     return analysis(spark, data_dir).issues()
+
+
+def duplicate_blocks(spark: SparkSession, data_dir: str, min_tokens: int = 100) -> DataFrame:
+    """Line ranges of code repeated elsewhere in the same project."""
+    from codegauge.operators.duplicates import duplicate_blocks as blocks
+    return blocks(analysis(spark, data_dir).cpd_tokens, min_tokens)
+
+
+# Reference statements in DuckDB SQL over the input tables (registered as views
+# under their names); tests compare the Spark results with them.
+
+EFFECTIVE_RULES_SQL = """
+WITH ov AS (
+  SELECT DISTINCT o.project_id, o.rule_id, o.params['maximum'] AS raw
+  FROM rule_overrides o JOIN code_projects p USING (project_id)
+), listed AS (
+  SELECT ov.project_id, c.rule_id,
+         CASE WHEN c.default_params['maximum'] IS NOT NULL THEN
+           COALESCE(CASE WHEN regexp_matches(trim(ov.raw), '^[+-]?[0-9]+$')
+                         THEN TRY_CAST(trim(ov.raw) AS INTEGER) END,
+                    CAST(c.default_params['maximum'] AS INTEGER)) END AS maximum
+  FROM ov JOIN rule_catalog c ON c.rule_id = ov.rule_id
+), defaults AS (
+  SELECT p.project_id, c.rule_id, CAST(c.default_params['maximum'] AS INTEGER) AS maximum
+  FROM code_projects p, rule_catalog c
+  WHERE c.default_active
+    AND p.project_id NOT IN (SELECT project_id FROM ov)
+)
+SELECT project_id, rule_id, maximum FROM listed
+UNION ALL
+SELECT project_id, rule_id, maximum FROM defaults
+"""
+
+SOURCE_QUARANTINE_SQL = """
+WITH p AS (
+  SELECT project_id, source_dirs, test_dirs,
+         list_distinct(list_transform(
+           list_filter(list_transform(string_split(COALESCE(file_suffixes, ''), ','), lambda x: lower(trim(x))),
+                       lambda x: x <> ''),
+           lambda x: CASE WHEN starts_with(x, '.') THEN x ELSE '.' || x END)) AS sfx
+  FROM code_projects
+), f AS (
+  SELECT DISTINCT s.project_id, s.rel_path, s.content IS NULL AS unreadable, s.size_bytes, s.content
+  FROM source_files s JOIN p USING (project_id)
+  WHERE list_bool_or(list_transform(p.source_dirs, lambda d: d = '.' OR starts_with(s.rel_path, d || '/')))
+    AND NOT COALESCE(list_bool_or(list_transform(p.test_dirs, lambda d: d = '.' OR starts_with(s.rel_path, d || '/'))), false)
+    AND list_bool_or(list_transform(CASE WHEN len(p.sfx) = 0 THEN ['.adb', '.ads', '.ada'] ELSE p.sfx END,
+                                    lambda x: ends_with(lower(s.rel_path), x)))
+)
+SELECT project_id, rel_path AS path,
+       CASE WHEN unreadable THEN 'unreadable' ELSE 'not_utf8' END AS reason, size_bytes
+FROM f
+WHERE unreadable OR TRY(decode(content)) IS NULL
+"""

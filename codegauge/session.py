@@ -56,3 +56,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     return root
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for intermediates that feed many outputs (the token table, the
+    construct table, parsed report rows): later plans start from the stored
+    rows instead of re-deriving them, a lost executor re-reads them instead of
+    recomputing, and the stored rows keep their partitioning by file.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
