@@ -93,19 +93,21 @@ def _with_context(code: DataFrame) -> DataFrame:
     reserved = F.col("t").isin(*RESERVED_WORDS) & (F.col("kind") == "word")
     skippable = ((F.col("kind") == "word") & ~reserved) | t.isin(".", "and")
     pos = F.struct("line", "end_offset")
-    return code.withColumns({
-        # forwards: the next ';' (statement end) and stop words at depth 0
-        "next_semi": _last(t == ";", pos, _after()),
-        "next_loop_stop": _last(d0 & t.isin("loop", ";"), t, _after()),
-        "next_is_stop": _last(d0 & t.isin("is", ";"), F.struct("t", "next_t"), _after()),
-        "next_choice_stop": _last(d0 & t.isin("=>", ";", "others"), t, _after()),
-        # backwards: what a keyword belongs to
+    # Backward-looking context first: it shares the forward sort of code_stream.
+    backward = code.withColumns({
         "before_names": _last(~skippable, t, _before()),
         "frame_owner": _last(d0 & t.isin(*_FRAME_OWNERS, "type", "subtype", "case", ";"),
                              F.struct("t", "prev_t"), _before()),
         "arrow_owner": _last(d0 & t.isin("when", "with", ",", ";", "is", "then", "else", "begin",
                                          "loop", "do", "select", "exception"), t, _before()),
     })
+    # Then one reversed sort for everything that looks ahead.
+    return backward.withColumns({
+        "next_semi": _last(t == ";", pos, _after()),
+        "next_loop_stop": _last(d0 & t.isin("loop", ";"), t, _after()),
+        "next_is_stop": _last(d0 & t.isin("is", ";"), F.struct("t", "next_t"), _after()),
+        "next_choice_stop": _last(d0 & t.isin("=>", ";", "others"), t, _after()),
+    })
 
 
 def _is_frame(c: DataFrame) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from codegauge.operators.duplicates import duplicate_blocks
 from codegauge.plans import jobs
+from codegauge.streaming import report_stream
 from codegauge.plans.analyze import ISSUE_COLUMNS, SourceAnalysis
 from codegauge.plans.imports import ReportImport
 from codegauge.sources.tables import SCHEMAS, read_tables
@@ -55,15 +56,15 @@ def test_continuous_import_matches_batch(spark, data_root, tmp_path):
     for i, chunk in enumerate(chunks):
         spark.createDataFrame(chunk, schema).write.parquet(str(landing / f"drop{i}"))
     state = str(tmp_path / "state")
-    handle = jobs.continuous_report_import(tables, str(landing / "drop*"), state, max_files_per_trigger=1)
+    handle = report_stream.continuous_report_import(tables, str(landing / "drop*"), state, max_files_per_trigger=1)
     handle.awaitTermination()
     from codegauge.plans import versioned as V
     got = spark.read.parquet(V.latest_snapshot(spark, state, "issues"))
     expected = ReportImport(tables).imported_issues
-    cols = jobs.IMPORTED_COLUMNS
+    cols = report_stream.IMPORTED_COLUMNS
     assert bag(got, cols) == bag(expected, cols)
     # Restarting with nothing new neither loses nor repeats issues.
-    jobs.continuous_report_import(tables, str(landing / "drop*"), state).awaitTermination()
+    report_stream.continuous_report_import(tables, str(landing / "drop*"), state).awaitTermination()
     again = spark.read.parquet(V.latest_snapshot(spark, state, "issues"))
     assert bag(again, cols) == bag(expected, cols)
 
