@@ -130,8 +130,10 @@ UNION ALL
 SELECT project_id, rule_id, maximum FROM defaults
 """
 
-SOURCE_QUARANTINE_SQL = """
-WITH p AS (
+# Files that pass every selection test (project, source dir, test dir, suffix),
+# one row per (project_id, rel_path).  Shared by the statements below.
+_SELECTED_FILES = """
+p AS (
   SELECT project_id, source_dirs, test_dirs,
          list_distinct(list_transform(
            list_filter(list_transform(string_split(COALESCE(file_suffixes, ''), ','), lambda x: lower(trim(x))),
@@ -139,15 +141,82 @@ WITH p AS (
            lambda x: CASE WHEN starts_with(x, '.') THEN x ELSE '.' || x END)) AS sfx
   FROM code_projects
 ), f AS (
-  SELECT DISTINCT s.project_id, s.rel_path, s.content IS NULL AS unreadable, s.size_bytes, s.content
+  SELECT DISTINCT s.project_id, s.rel_path, s.abs_path, s.content IS NULL AS unreadable, s.size_bytes, s.content
   FROM source_files s JOIN p USING (project_id)
   WHERE list_bool_or(list_transform(p.source_dirs, lambda d: d = '.' OR starts_with(s.rel_path, d || '/')))
     AND NOT COALESCE(list_bool_or(list_transform(p.test_dirs, lambda d: d = '.' OR starts_with(s.rel_path, d || '/'))), false)
     AND list_bool_or(list_transform(CASE WHEN len(p.sfx) = 0 THEN ['.adb', '.ads', '.ada'] ELSE p.sfx END,
                                     lambda x: ends_with(lower(s.rel_path), x)))
-)
+)"""
+
+SOURCE_QUARANTINE_SQL = f"""
+WITH {_SELECTED_FILES}
 SELECT project_id, rel_path AS path,
        CASE WHEN unreadable THEN 'unreadable' ELSE 'not_utf8' END AS reason, size_bytes
 FROM f
 WHERE unreadable OR TRY(decode(content)) IS NULL
 """
+
+# Decoded main files without a leading byte-order mark (U+FEFF).
+_MAIN_FILES = f"""{_SELECTED_FILES}, main AS (
+  SELECT project_id, rel_path AS path, abs_path,
+         regexp_replace(TRY(decode(content)), '^' || chr(65279), '') AS content
+  FROM f
+  WHERE NOT unreadable AND TRY(decode(content)) IS NOT NULL
+)"""
+
+MAIN_SOURCE_FILES_SQL = f"""
+WITH {_MAIN_FILES}
+SELECT project_id, path, abs_path, content FROM main
+"""
+
+_LINES = f"""{_MAIN_FILES}, lines AS (
+  SELECT project_id, path, CAST(generate_subscripts(parts, 1) AS INTEGER) AS line, unnest(parts) AS text
+  FROM (SELECT project_id, path, string_split_regex(content, '\\r\\n|\\r|\\n') AS parts FROM main)
+)"""
+
+SOURCE_LINES_SQL = f"""
+WITH {_LINES}
+SELECT project_id, path, line, text FROM lines
+"""
+
+
+def _utf16_length(expr: str) -> str:
+    """SQL for the UTF-16 length of ``expr``: code points beyond U+FFFF count twice."""
+    return f"(length({expr}) + length(regexp_replace({expr}, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')))"
+
+
+_LINE_RULE_INPUTS = f"""{_LINES}, active AS ({EFFECTIVE_RULES_SQL})"""
+
+LONG_LINE_VIOLATIONS_SQL = f"""
+WITH {_LINE_RULE_INPUTS}
+SELECT l.project_id, l.path, 'ADA001' AS rule_id, l.line, a.maximum AS start_offset,
+       {_utf16_length("l.text")} AS end_offset
+FROM lines l JOIN active a ON a.project_id = l.project_id AND a.rule_id = 'ADA001'
+WHERE {_utf16_length("l.text")} > a.maximum
+"""
+
+TAB_VIOLATIONS_SQL = f"""
+WITH {_LINE_RULE_INPUTS}
+SELECT l.project_id, l.path, 'ADA002' AS rule_id, l.line,
+       {_utf16_length("substr(l.text, 1, strpos(l.text, chr(9)) - 1)")} AS start_offset,
+       {_utf16_length("substr(l.text, 1, strpos(l.text, chr(9)) - 1)")} + 1 AS end_offset
+FROM lines l JOIN active a ON a.project_id = l.project_id AND a.rule_id = 'ADA002'
+WHERE strpos(l.text, chr(9)) > 0
+"""
+
+TRAILING_WHITESPACE_VIOLATIONS_SQL = f"""
+WITH {_LINE_RULE_INPUTS}
+SELECT l.project_id, l.path, 'ADA003' AS rule_id, l.line,
+       {_utf16_length("l.text")} - length(regexp_extract(l.text, '[ \\t]+$')) AS start_offset,
+       {_utf16_length("l.text")} AS end_offset
+FROM lines l JOIN active a ON a.project_id = l.project_id AND a.rule_id = 'ADA003'
+WHERE regexp_matches(l.text, '[ \\t]$')
+"""
+
+LONG_LINE_EFFORT_BY_PROJECT_SQL = f"""
+WITH long_lines AS ({LONG_LINE_VIOLATIONS_SQL})
+SELECT project_id, count(*) AS issues, count(DISTINCT path) AS files,
+       count(*) * (SELECT effort_min FROM rule_catalog WHERE rule_id = 'ADA001') AS effort_min
+FROM long_lines GROUP BY project_id
+"""
