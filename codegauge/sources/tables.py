@@ -95,6 +95,15 @@ class CodeTables:
             self._cache[name] = read_table(self.spark, self.base, name)
         return self._cache[name]
 
+    def with_frames(self, **frames: DataFrame) -> "CodeTables":
+        """A copy whose named tables (e.g. ``source_files=df``) are given frames."""
+        unknown = set(frames) - set(SCHEMAS)
+        if unknown:
+            raise ValueError(f"unknown tables: {sorted(unknown)}")
+        copy = CodeTables(self.spark, self.base, dict(self._cache))
+        copy._cache.update(frames)
+        return copy
+
     @property
     def projects(self) -> DataFrame:
         return self._get("code_projects")
