@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,17 +12,22 @@ from pyspark.sql import functions as F
 # which adaptive execution splits when one project holds most rows.
 MAX_BROADCAST_ROWS = 2_000_000
 
-# Measured row counts, keyed by the plan's semantic hash and the optimizer's
-# size estimate, so a table that changes size is measured again.
-_measured: dict[tuple, int] = {}
+# Measured row counts of the frames checked so far, forgotten with the frame.
+_measured: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
+
+
+def measured_rows(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> int:
+    """Rows of ``df``, counted up to ``max_rows + 1`` and remembered per frame."""
+    n = _measured.get(df)
+    if n is None:
+        n = df.limit(max_rows + 1).count()
+        _measured[df] = n
+    return n
 
 
-def _plan_key(df: DataFrame):
-    try:
-        qe = df._jdf.queryExecution()
-        return (qe.analyzed().semanticHash(), str(qe.optimizedPlan().stats().sizeInBytes()))
-    except Exception:  # plans without JVM access (e.g. Spark Connect) are measured each time
-        return None
+def is_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (an actual measurement)."""
+    return measured_rows(df, max_rows) <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -30,10 +37,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     stopping after ``max_rows + 1`` rows), so the broadcast never grows past
     the bound as the data grows.
     """
-    key = _plan_key(df)
-    n = _measured.get(key) if key is not None else None
-    if n is None:
-        n = df.limit(max_rows + 1).count()
-        if key is not None:
-            _measured[key] = n
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if is_bounded(df, max_rows) else df
+
+
+def broadcast_part(df: DataFrame, whole: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``df``, a filtered part of ``whole``, when ``whole`` is within the bound.
+
+    Several parts of one measured table (e.g. one rule's projects out of all
+    active rules) share a single measurement.
+    """
+    return F.broadcast(df) if is_bounded(whole, max_rows) else df

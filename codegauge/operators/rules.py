@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from codegauge.functions.numbers import checked_int
 from codegauge.functions.text import utf16_length
-from codegauge.joins import bounded_broadcast
+from codegauge.joins import bounded_broadcast, broadcast_part
 
 VIOLATION_COLUMNS = ["project_id", "path", "rule_id", "line", "start_offset", "end_offset"]
 
@@ -65,7 +65,9 @@ def effective_rules(projects: DataFrame, catalog: DataFrame, overrides: DataFram
 
 def rule_scope(active: DataFrame, rule_id: str) -> DataFrame:
     """Projects where ``rule_id`` is active, with its limit (size-checked broadcast)."""
-    return bounded_broadcast(active.where(F.col("rule_id") == rule_id).select("project_id", "maximum"))
+    # ``active`` holds at most one row per project and rule; measuring it once
+    # bounds every rule's part of it.
+    return broadcast_part(active.where(F.col("rule_id") == rule_id).select("project_id", "maximum"), active)
 
 
 def _violations(df: DataFrame, rule_id: str) -> DataFrame:
