@@ -129,3 +129,21 @@ def test_duplicate_blocks_match_brute_force(spark):
     for k in (2, 4, 8):
         got = rows(duplicate_blocks(df, k), "project_id", "path", "start_line", "end_line")
         assert got == brute_force_duplicates(tokens, k), k
+
+
+def test_duplicate_blocks_in_a_very_long_file(spark):
+    # One made-up file of 200,000 tokens, ten per line: the images 0..149 open it, the
+    # images 50..149 then 0..49 close it, every other token is unique.  Only the run
+    # 50..149 (exactly 100 tokens) repeats; the weighted running sums of such a file
+    # exceed 64 bits.
+    n = 200_000
+    ids = F.col("id")
+    image = (F.when(ids < 150, (ids % 150).cast("string"))
+             .when(ids >= n - 150, (ids % 150).cast("string"))
+             .otherwise(F.concat(F.lit("w"), ids.cast("string"))))
+    tokens = spark.range(n).select(
+        F.lit(1).cast("long").alias("project_id"), F.lit("big.adb").alias("path"),
+        (ids / 10 + 1).cast("int").alias("line"), ((ids % 10) * 3).cast("int").alias("start_offset"),
+        image.alias("image"))
+    got = rows(duplicate_blocks(tokens, 100), "project_id", "path", "start_line", "end_line")
+    assert got == [(1, "big.adb", 6, 15), (1, "big.adb", 19986, 19995)]
