@@ -153,15 +153,15 @@ def _flags(c: DataFrame) -> DataFrame:
 
 # Block stack fold.  Each event is (idx, op, frame); the fold emits, for the
 # events that matter, the stack height and top *before* the event.
-_FOLD = """
-aggregate(
-  events,
-  named_struct('stk', cast(array() as array<string>),
-               'out', cast(array() as array<struct<idx:int,op:string,height:int,top:string,
-                                                   p:struct<line:int,start_offset:int,end_offset:int,
-                                                            prev_line:int,prev_end:int,has_others:boolean>>>)),
-  (acc, e) -> named_struct(
-    'stk', CASE
+#
+# Appending to a growing array copies it, so one fold over all events of a file
+# would cost the square of their number.  The events are therefore folded in
+# segments of _SEGMENT: a first pass carries only the stack (as deep as the
+# nesting) and records it at the start of every segment; then every segment is
+# folded on its own from its recorded stack.  The cost stays linear per file.
+_SEGMENT = 1024
+
+_NEXT_STACK = """CASE
       WHEN e.op = 'push' THEN array_append(acc.stk, e.frame)
       WHEN e.op = 'begin' AND try_element_at(acc.stk, -1) = 'DECL'
         THEN array_append(slice(acc.stk, 1, size(acc.stk) - 1), 'STMT')
@@ -169,7 +169,30 @@ aggregate(
       WHEN e.op = 'exception' AND try_element_at(acc.stk, -1) IN ('STMT', 'DO')
         THEN array_append(slice(acc.stk, 1, size(acc.stk) - 1), 'EXC')
       WHEN e.op = 'pop' AND size(acc.stk) > 0 THEN slice(acc.stk, 1, size(acc.stk) - 1)
-      ELSE acc.stk END,
+      ELSE acc.stk END"""
+
+_SEGMENT_STARTS = f"""
+transform(
+  aggregate(
+    events,
+    named_struct('stk', cast(array() as array<string>), 'starts', cast(array() as array<array<string>>), 'i', 0),
+    (acc, e) -> named_struct(
+      'stk', {_NEXT_STACK},
+      'starts', CASE WHEN acc.i % {_SEGMENT} = 0 THEN array_append(acc.starts, acc.stk) ELSE acc.starts END,
+      'i', acc.i + 1),
+    acc -> acc.starts),
+  (stk, j) -> named_struct('stk', stk, 'events', slice(events, j * {_SEGMENT} + 1, {_SEGMENT})))
+"""
+
+_FOLD = f"""
+aggregate(
+  segment.events,
+  named_struct('stk', segment.stk,
+               'out', cast(array() as array<struct<idx:int,op:string,height:int,top:string,
+                                                   p:struct<line:int,start_offset:int,end_offset:int,
+                                                            prev_line:int,prev_end:int,has_others:boolean>>>)),
+  (acc, e) -> named_struct(
+    'stk', {_NEXT_STACK},
     'out', CASE
       WHEN e.op IN ('when', 'null') OR (e.op = 'pop' AND try_element_at(acc.stk, -1) = 'EXC')
         THEN array_append(acc.out, named_struct('idx', e.idx, 'op', e.op, 'height', size(acc.stk),
@@ -206,6 +229,7 @@ def _handlers(events: DataFrame) -> DataFrame:
     folded = (events
               .groupBy(*FILE)
               .agg(F.array_sort(F.collect_list(F.struct("idx", "op", "frame", "p"))).alias("events"))
+              .select(*FILE, F.explode(F.expr(_SEGMENT_STARTS)).alias("segment"))
               .select(*FILE, F.explode(F.expr(_FOLD)).alias("e"))
               .select(*FILE, "e.idx", "e.op", "e.height", "e.top", "e.p.*"))
     in_handler_part = folded.where(F.col("top") == "EXC")
