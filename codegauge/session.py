@@ -37,13 +37,17 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting must point at storage every executor can reach.
-    Only when it is unset (local tests) a fresh private folder is created and
-    registered, so later calls in the same session agree on it.
+    On a cluster this setting must point at storage every executor can reach,
+    and a missing setting is an error.  Only a local-mode session without it
+    gets a fresh private folder, registered so later calls in the same session
+    agree on it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir is not set; point it at shared storage "
+                         "that every executor can reach")
     folder = tempfile.mkdtemp(prefix="codegauge-ckpt-")
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
