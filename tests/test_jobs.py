@@ -59,14 +59,18 @@ def test_continuous_import_matches_batch(spark, data_root, tmp_path):
     handle = report_stream.continuous_report_import(tables, str(landing / "drop*"), state, max_files_per_trigger=1)
     handle.awaitTermination()
     from codegauge.plans import versioned as V
-    got = spark.read.parquet(V.latest_snapshot(spark, state, "issues"))
+    got = V.current_rows(spark, state, "issues")
     expected = ReportImport(tables).imported_issues
     cols = report_stream.IMPORTED_COLUMNS
     assert bag(got, cols) == bag(expected, cols)
     # Restarting with nothing new neither loses nor repeats issues.
     report_stream.continuous_report_import(tables, str(landing / "drop*"), state).awaitTermination()
-    again = spark.read.parquet(V.latest_snapshot(spark, state, "issues"))
+    again = V.current_rows(spark, state, "issues")
     assert bag(again, cols) == bag(expected, cols)
+    # A batch replayed after a stop between its commit and the stream checkpoint changes nothing.
+    replay = spark.createDataFrame(chunks[0], schema)
+    report_stream.import_report_batch(tables, replay, state, 0)
+    assert bag(V.current_rows(spark, state, "issues"), cols) == bag(expected, cols)
 
 
 def test_publish_replaces_only_the_projects_of_a_run(spark, data_root, tmp_path):
