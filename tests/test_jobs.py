@@ -42,6 +42,12 @@ def test_incremental_analysis_matches_batch(spark, data_root, tmp_path):
     # A third run with nothing changed keeps the same rows.
     again = jobs.incremental_source_analysis(read_tables(spark, base), state)
     assert bag(again, ISSUE_COLUMNS) == bag(expected, ISSUE_COLUMNS)
+    # A fourth run after files were deleted drops exactly their rows.
+    fewer = str(tmp_path / "fewer")
+    copy_tables(spark, base, fewer, source_files=files.where(F.col("file_id") % 5 != 0))
+    shrunk = jobs.incremental_source_analysis(read_tables(spark, fewer), state)
+    expected_fewer = SourceAnalysis(read_tables(spark, fewer)).issues()
+    assert bag(shrunk, ISSUE_COLUMNS) == bag(expected_fewer, ISSUE_COLUMNS)
 
 
 def test_continuous_import_matches_batch(spark, data_root, tmp_path):
