@@ -52,8 +52,10 @@ RESERVED_WORDS = (
 
 
 def _kind(piece):
+    # Possessive runs keep Java's regex engine from recursing once per character
+    # on very long strings.
     return (F.when(piece.startswith("--"), F.lit("comment"))
-            .when(piece.rlike(r'^"(?:[^"]|"")*"$') & (F.length(piece) >= 2), F.lit("string"))
+            .when(piece.rlike(r'^"(?:[^"]++|"")*+"$') & (F.length(piece) >= 2), F.lit("string"))
             .when(piece.rlike(r"^'[\s\S]'$"), F.lit("char"))
             .when(piece.rlike(r"^[0-9]"), F.lit("number"))
             .when(piece.rlike(rf"^[{_LETTER}]"), F.lit("word"))

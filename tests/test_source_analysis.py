@@ -151,3 +151,13 @@ def test_todo_marker_whole_words(spark):
     tokens = source_tokens(source_lines(sources(spark, text)))
     got = rows(R.todo_comment_violations(tokens, all_rules_active(spark)), "line", "start_offset", "end_offset")
     assert got == [(2, 10, 14), (3, 16, 21)]
+
+
+def test_very_long_string_and_blank_runs_do_not_fail(spark):
+    text = 'X : constant String := "' + "ab" * 300_000 + '";\n' + "Y := 1;" + " " * 200_000 + "\n"
+    tokens = source_tokens(source_lines(sources(spark, text)))
+    kinds = rows(tokens, "line", "kind", "start_offset")
+    assert (1, "string", 23) in kinds and len([k for k in kinds if k[0] == 1]) == 7
+    got = rows(R.long_line_violations(source_lines(sources(spark, text)), all_rules_active(spark)),
+               "line", "start_offset", "end_offset")
+    assert got == [(1, 120, 600_026), (2, 120, 200_007)]
