@@ -182,13 +182,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, learned_texts: int = LEAR
     fold = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(10))
     halves = [texts.where(fold % 2 == i) for i in (0, 1)]
     measured = measure(halves[0], learn_lexicon(halves[1])).union(measure(halves[1], learn_lexicon(halves[0])))
-    measured = stored(measured.join(F.broadcast(labels), "doc_id").withColumn("fold", fold).coalesce(8))
+    measured = stored(measured.join(F.broadcast(labels), "doc_id").withColumn("fold", fold).coalesce(4))
     lexicon = learn_lexicon(texts)
     classes = measured.groupBy("toxic", (F.col("fold") < 8).alias("trees")).count().collect()
     if len(classes) < 4:
         total = sum(r["count"] for r in classes)
         return ToxicityModel(lexicon, None, None, sum(r["count"] for r in classes if r.toxic) / total if total else 0.0)
-    trees = GBTClassifier(labelCol="toxic", maxIter=15, maxDepth=3, stepSize=0.3, seed=1).fit(
+    trees = GBTClassifier(labelCol="toxic", maxIter=8, maxDepth=3, stepSize=0.5, seed=1).fit(
         measured.where("fold < 8").withColumn("features", array_to_vector("features")))
     curve = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="score").fit(_raw(trees, measured.where("fold >= 8")))
     return ToxicityModel(lexicon, trees, curve, 0.0)
