@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters U+0000..U+0020, the set Java's String.trim() removes.
-_CTL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_CTL_EDGES = r"\A[\x00-\x20]++|(?<![\x00-\x20])[\x00-\x20]++\z"
 
 
 def utf16_length(col: Column) -> Column:

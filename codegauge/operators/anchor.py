@@ -19,12 +19,12 @@ def line_lengths(lines: DataFrame) -> DataFrame:
 
 
 def builtin_range(start: Column, end: Column) -> tuple[Column, Column]:
-    s = F.greatest(F.coalesce(start, F.lit(0)), F.lit(0))
+    s = F.greatest(F.coalesce(start, F.lit(0)).cast("long"), F.lit(0))
     return s, F.greatest(s + 1, F.coalesce(end, s + 1))
 
 
 def imported_range(column: Column, span: Column) -> tuple[Column, Column]:
-    s = F.greatest(F.coalesce(column, F.lit(1)) - 1, F.lit(0))
+    s = F.greatest(F.coalesce(column, F.lit(1)).cast("long") - 1, F.lit(0))
     return s, s + F.greatest(F.coalesce(span, F.lit(1)), F.lit(1))
 
 

@@ -16,18 +16,26 @@ from codegauge.functions.numbers import checked_int
 from codegauge.functions.text import ctl_trim
 from codegauge.operators.report_lines import REPORT, report_lines
 
-# Header of a finding: <file>:<line>:<col>: <warning|error>: <message> [<rule>]
-FINDING_HEADER = r"(?i)^(.*):(\d+):(\d+):\s*(warning|error):\s*(.*?)\s*\[([^]\s]+)]\s*$"
-QUALITY = r"(?i)^\s*quality:\s*([^()]+?)\s*\(([^()]+)\)\s*$"
-CARETS = r"^\s*(\^+)\s*$"
-# Header of a proof obligation: four blanks, <file>:<line>:<col> [<kind>] <outcome>
-OBLIGATION_HEADER = r"(?i)^\s{4}(.*):(\d+):(\d+)\s+\[([^]\s]+)]\s+(\S+)\s*$"
-OBLIGATION_DETAIL = r"(?i)^\s{6}(method|why|evidence|imprecision|reason|blocked at|inline path):\s*(.*)$"
-# Declared totals, first matching line, any case.
-FILES_SCANNED = r"(?im)^Files scanned\s*:\s*(\d+)\s*$"
-VIOLATIONS = r"(?im)^Violations\s*:\s*(\d+)\s*$"
-SKIPPED_CHECKS = r"(?im)^Skipped checks\s*:\s*(\d+)\s+location\(s\).*$"
-OBLIGATION_TOTAL = r"(?im)^Proof obligations[^\r\n]*\R\s*Total\s*:\s*(\d+)\s*$"
+_PLACE = r"(.*):([0-9]+):([0-9]+)"
+_WORD_IN_BRACKETS = r"\[([^\]\s]+)\]"
+# Lines that open a finding or a proof obligation, and the details below them.
+FINDING_HEADER = rf"(?i)^{_PLACE}:\s*(warning|error):(.*){_WORD_IN_BRACKETS}\s*$"
+OBLIGATION_HEADER = rf"^\s{{4}}{_PLACE}\s+{_WORD_IN_BRACKETS}\s+(\S+)\s*$"
+QUALITY = r"(?i)^\s*quality:([^()]+)\(([^()]+)\)\s*$"
+OBLIGATION_DETAILS = {"method": "method", "why": "why", "evidence": "evidence", "imprecision": "imprecision",
+                      "reason_code": "reason", "blocking_expression": "blocked at", "inline_path": "inline path"}
+OBLIGATION_DETAIL = rf"(?i)^\s{{6}}({'|'.join(OBLIGATION_DETAILS.values())}):(.*)$"
+
+
+def _declared(name: str, after: str = "") -> str:
+    """A line ``name : number``; blanks never reach into the next line."""
+    return rf"(?im)^{name}[ \t]*:[ \t]*([0-9]+){after}[ \t]*$"
+
+
+FILES_SCANNED = _declared("files scanned")
+VIOLATIONS = _declared("violations")
+SKIPPED_CHECKS = _declared("skipped checks", r"[ \t]+location\(s\).*")
+OBLIGATION_TOTAL = _declared(r"proof obligations.*\R[ \t]*total")
 
 _DETAILS = {"rule_description": "  rule:", "advice": "  advice:", "explanation": "  why:",
             "evidence": "  evidence:"}
@@ -43,7 +51,7 @@ OBLIGATION_COLUMNS = ["project_id", "report_id", "ordinal", "file", "line", "col
 
 def _single_line(pattern: str) -> str:
     """A line pattern usable with (?m) over a whole log: whitespace may not cross lines."""
-    return pattern.replace(r"\s", r"[ \t\x0B\f]").replace("(?i)", "(?im)")
+    return "(?m)" + pattern.replace(r"\]\s]", r"\]\x00-\x20]").replace(r"\s", r"[ \t\x0B\f]")
 
 
 def has_console_entries(content: Column) -> Column:
@@ -91,13 +99,13 @@ def console_findings(reports: DataFrame) -> DataFrame:
               .withColumn("other_before", F.last(F.when(F.col("is_other"), F.col("line_no")), True).over(before))
               .withColumn("tested", F.col("is_other") & F.col("anchor_before").isNotNull()
                           & (F.col("other_before").isNull() | (F.col("other_before") <= F.col("anchor_before")))))
-    carets = F.length(F.regexp_extract(text, CARETS, 1))
-    caret_line = F.col("tested") & text.rlike(CARETS)
+    carets = F.length(ctl_trim(text))
+    caret_line = F.col("tested") & ctl_trim(text).rlike(r"\A\^+\z")
     head = F.struct(F.regexp_extract(text, FINDING_HEADER, 1).alias("file"),
                     checked_int(F.regexp_extract(text, FINDING_HEADER, 2)).alias("line"),
                     checked_int(F.regexp_extract(text, FINDING_HEADER, 3)).alias("column"),
                     F.lower(F.regexp_extract(text, FINDING_HEADER, 4)).alias("level"),
-                    F.regexp_extract(text, FINDING_HEADER, 5).alias("message"),
+                    ctl_trim(F.regexp_extract(text, FINDING_HEADER, 5)).alias("message"),
                     F.regexp_extract(text, FINDING_HEADER, 6).alias("rule_id"))
     aggs = [_last(F.col("is_header"), head).alias("h")]
     for name, prefix in _DETAILS.items():
@@ -131,21 +139,19 @@ def console_obligations(reports: DataFrame) -> DataFrame:
              .withColumn("block", F.sum(header.cast("int")).over(by_report))
              .where(F.col("block") > 0))
     name = F.lower(F.regexp_extract(text, OBLIGATION_DETAIL, 1))
-    value = F.regexp_replace(F.regexp_extract(text, OBLIGATION_DETAIL, 2), r"^\s+", "")
+    value = ctl_trim(F.regexp_extract(text, OBLIGATION_DETAIL, 2))
     is_detail = ~F.col("is_header") & text.rlike(OBLIGATION_DETAIL)
     head = F.struct(F.regexp_extract(text, OBLIGATION_HEADER, 1).alias("file"),
                     checked_int(F.regexp_extract(text, OBLIGATION_HEADER, 2)).alias("line"),
                     checked_int(F.regexp_extract(text, OBLIGATION_HEADER, 3)).alias("column"),
                     F.regexp_extract(text, OBLIGATION_HEADER, 4).alias("kind"),
                     F.regexp_extract(text, OBLIGATION_HEADER, 5).alias("outcome"))
-    details = {"method": "method", "why": "why", "evidence": "evidence", "imprecision": "imprecision",
-               "reason_code": "reason", "blocking_expression": "blocked at", "inline_path": "inline path"}
     aggs = [_last(F.col("is_header"), head).alias("h")]
-    aggs += [_last(is_detail & (name == key), value).alias(col) for col, key in details.items()]
+    aggs += [_last(is_detail & (name == key), value).alias(col) for col, key in OBLIGATION_DETAILS.items()]
     per_block = lines.groupBy(*REPORT, "block").agg(*aggs)
     return per_block.select(
         *REPORT, (F.col("block") - 1).cast("int").alias("ordinal"), "h.file", "h.line", "h.column",
-        "h.kind", "h.outcome", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in details])
+        "h.kind", "h.outcome", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in OBLIGATION_DETAILS])
 
 
 def _count(content: Column, pattern: str) -> tuple[Column, Column]:

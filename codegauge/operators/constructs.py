@@ -51,7 +51,7 @@ def _after():
 
 _NOT_A_BODY_AFTER_IS = ["new", "abstract", "null", "separate", "(", "[", "<>"]
 _FRAME_OWNERS = ["procedure", "function", "package", "task", "protected", "entry"]
-_STATEMENT_START = [";", "begin", "then", "else", "loop", "do", ">>"]
+_STATEMENT_START = [";", "begin", "then", "else", "loop", "do", ">>", "abort"]
 
 
 def _last(cond: Column, value: Column, window) -> Column:
@@ -96,6 +96,7 @@ def _with_context(code: DataFrame) -> DataFrame:
     # Backward-looking context first: it shares the forward sort of code_stream.
     backward = code.withColumns({
         "before_names": _last(~skippable, t, _before()),
+        "and_owner": _last(d0 & t.isin("new", "interface", "with", ";", ":=", "=>", "return", "if", "when", "while"), t, _before()),
         "frame_owner": _last(d0 & t.isin(*_FRAME_OWNERS, "type", "subtype", "case", ";"),
                              F.struct("t", "prev_t"), _before()),
         "arrow_owner": _last(d0 & t.isin("when", "with", ",", ";", "is", "then", "else", "begin",
@@ -131,11 +132,12 @@ def _flags(c: DataFrame) -> DataFrame:
                  & ~F.coalesce(F.col("next_is_stop.next_t").isin(*_NOT_A_BODY_AFTER_IS), F.lit(False)))
     bool_op = (t.isin("and", "or")
                & ~((t == "or") & F.coalesce(prev == ";", F.lit(False)))
-               & ~((t == "and") & F.coalesce(F.col("before_names").isin("new", "interface"), F.lit(False))))
+               & ~((t == "and") & (F.coalesce(F.col("before_names").isin("new", "interface"), F.lit(False))
+                                     | (d0 & F.coalesce(F.col("and_owner").isin("new", "interface"), F.lit(False))))))
     flags = c.withColumns({
         "is_if": (t == "if") & not_after_end,
         "is_elsif": t == "elsif",
-        "is_case": (t == "case") & not_after_end & ~F.col("in_record"),
+        "is_case": (t == "case") & not_after_end & ~(F.col("in_record") & d0),
         "is_while": t == "while",
         "is_for": (t == "for") & d0 & (F.col("next_loop_stop") == "loop"),
         "is_bool_op": bool_op,

@@ -1,14 +1,10 @@
 """Duplicated blocks: line ranges covered by token runs repeated within a project.
 
-A window is ``min_tokens`` consecutive copy-detection tokens of one file.  Each
-window gets a fingerprint from prefix sums, so the whole corpus is fingerprinted
-in linear time: with per-token hashes h (two independent 31-bit hashes) and the
-token index t, the window [i, i+k) is keyed by sum(h) and sum(h * (t - i)) for
-both hashes -- an order-sensitive fingerprint of about 120 bits, computed as
-differences of running sums.  The weighted running sums grow with the square of
-a file's token count, so they are kept as 38-digit decimals (a 64-bit sum would
-overflow past about 90,000 tokens); the per-window differences are small and
-fit 64 bits again.  Windows whose fingerprint occurs at least twice in
+A window is ``min_tokens`` consecutive copy-detection tokens of one file.  Its
+64-bit fingerprint is built by doubling: the hash of 2n tokens is the hash of
+the pair of hashes of n tokens, and two overlapping parts cover a length that is
+no power of two.  Order counts, and the work per token grows with the logarithm
+of the window.  Windows whose fingerprint occurs at least twice in
 a project are duplicated; overlapping or touching line ranges of one file are
 merged.  Occurrences are never paired up, so boilerplate repeated thousands of
 times stays linear.
@@ -21,7 +17,6 @@ from pyspark.sql import functions as F
 
 FILE = ["project_id", "path"]
 DEFAULT_MIN_TOKENS = 100
-_MASK = 0x7FFFFFFF
 
 
 def duplicate_blocks(cpd_tokens: DataFrame, min_tokens: int = DEFAULT_MIN_TOKENS) -> DataFrame:
@@ -30,29 +25,14 @@ def duplicate_blocks(cpd_tokens: DataFrame, min_tokens: int = DEFAULT_MIN_TOKENS
     if k < 1:
         raise ValueError("min_tokens must be positive")
     order = Window.partitionBy(*FILE).orderBy("line", "start_offset")
-    upto = order.rowsBetween(Window.unboundedPreceding, 0)
-    h1 = F.xxhash64("image").bitwiseAND(F.lit(_MASK))
-    h2 = F.xxhash64(F.lit("cpd"), "image").bitwiseAND(F.lit(_MASK))
-    indexed = cpd_tokens.select(*FILE, "line", "start_offset", h1.alias("h1"), h2.alias("h2")) \
-        .withColumn("t", F.row_number().over(order).cast("long"))
-    wide = "decimal(38,0)"
-    sums = indexed.withColumns({
-        "p1": F.sum("h1").over(upto), "q1": F.sum((F.col("h1") * F.col("t")).cast(wide)).over(upto),
-        "p2": F.sum("h2").over(upto), "q2": F.sum((F.col("h2") * F.col("t")).cast(wide)).over(upto),
-        "end_line": F.lead("line", k - 1).over(order)})
-    ahead = {c: F.lead(c, k - 1).over(order) for c in ("p1", "q1", "p2", "q2")}
-    windows = (sums.withColumns({f"{c}_end": e for c, e in ahead.items()})
-               .where(F.col("end_line").isNotNull()))
-
-    def window_sum(c, v):
-        return F.col(f"{c}_end") - F.col(c) + v
-
-    s1, s2 = window_sum("p1", F.col("h1")), window_sum("p2", F.col("h2"))
-    w1 = (window_sum("q1", F.col("h1") * F.col("t")) - F.col("t") * s1).cast("long")
-    w2 = (window_sum("q2", F.col("h2") * F.col("t")) - F.col("t") * s2).cast("long")
-    keyed = windows.select(*FILE, F.col("line").alias("start_line"), "end_line",
-                           s1.alias("s1"), w1.alias("w1"), s2.alias("s2"), w2.alias("w2"))
-    key = ["project_id", "s1", "w1", "s2", "w2"]
+    hashed = cpd_tokens.select(*FILE, "line", "start_offset", F.xxhash64("image").alias("h"))
+    size = 1
+    while 2 * size <= k:
+        hashed = hashed.withColumn("h", F.xxhash64("h", F.lead("h", size).over(order)))
+        size *= 2
+    keyed = hashed.select(*FILE, F.col("line").alias("start_line"), F.lead("line", k - 1).over(order).alias("end_line"),
+                          F.xxhash64("h", F.lead("h", k - size).over(order)).alias("h")).where("end_line is not null")
+    key = ["project_id", "h"]
     repeated = keyed.groupBy(*key).count().where(F.col("count") > 1).drop("count")
     covered = keyed.join(repeated, key, "left_semi").select(*FILE, "start_line", "end_line")
     return merge_ranges(covered)

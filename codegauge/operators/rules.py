@@ -103,10 +103,10 @@ def tab_violations(lines: DataFrame, active: DataFrame) -> DataFrame:
 
 def trailing_whitespace_violations(lines: DataFrame, active: DataFrame) -> DataFrame:
     """ADA003: lines ending in spaces or tabs, spanning the trailing run."""
-    trailing = lines.where(F.col("text").rlike("[ \t]$"))
+    trailing = lines.where(F.col("text").rlike(r"[ \t]\z"))
     located = trailing.join(rule_scope(active, TRAILING_WHITESPACE), "project_id", "left_semi").select(
         "project_id", "path", "line",
-        utf16_length(F.regexp_replace("text", "[ \t]+$", "")).alias("start_offset"),
+        utf16_length(F.regexp_replace("text", r"(?<![ \t])[ \t]++\z", "")).alias("start_offset"),
         utf16_length(F.col("text")).alias("end_offset"))
     return _violations(located, TRAILING_WHITESPACE)
 

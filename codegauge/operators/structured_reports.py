@@ -9,13 +9,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codegauge.functions.jsonv import vget, vis_array, vitems, vnumber, vnumber_overflows, vtext, vtrue
+from codegauge.functions.jsonv import vget, vitems, vnumber, vnumber_overflows, vtext, vtrue
 from codegauge.operators.report_lines import REPORT
 
+
+
+def _fields(names: str) -> str:
+    return f"struct<{', '.join(f'{n} variant' for n in names.split())}>"
+
+
 JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 JSON_ROOT = ("struct<filesScanned variant, newViolations variant, proofSummary variant, "
-             "analysisConfiguration variant, findings variant, proofObligations variant>")
-SARIF_ROOT = "struct<runs variant>"
+             "analysisConfiguration variant, findings array<string>, proofObligations array<string>>")
+SARIF_ROOT = "struct<runs array<string>>"
+# Lists are read as the text of each element: one odd element then costs no other, and no size limit holds for a list.
+FINDING = _fields("file line column ruleId message explanation evidence quality severity baseline")
+OBLIGATION = _fields("file line column kind status method explanation imprecisionSource abstractState reasonCode "
+                     "blockingExpression inlinePath")
+RESULT = _fields("baselineState locations level ruleId message properties")
+RULE = _fields("id shortDescription help")
+RUN = ("struct<tool struct<driver struct<rules array<string>>>, results array<string>, "
+       "properties struct<proofObligations array<string>>>")
 
 JSON_FINDING_COLUMNS = ["project_id", "report_id", "ordinal", "file", "line", "column", "rule_id",
                         "message", "explanation", "evidence", "quality", "quality_severity", "baseline"]
@@ -38,14 +52,19 @@ def json_object_keys(content: Column) -> Column:
     return F.when(starts & parsed.isNotNull(), F.map_keys(parsed))
 
 
-def _exploded(reports: DataFrame, schema: str, items) -> DataFrame:
-    root = reports.select(*REPORT, F.from_json("content", schema, JSON_OPTIONS).alias("root"))
-    return root.select(*REPORT, "root", F.posexplode(items(F.col("root"))).alias("ordinal", "e"))
+def _exploded(rows: DataFrame, items: Column, fields: str) -> DataFrame:
+    """One row per element, with its 0-based ``ordinal``; of a repeated key the last value counts."""
+    texts = rows.select(*REPORT, F.posexplode(items).alias("ordinal", "text"))
+    return texts.select(*REPORT, "ordinal", F.to_variant_object(F.from_json("text", fields, JSON_OPTIONS)).alias("e"))
+
+
+def _json_root(reports: DataFrame) -> DataFrame:
+    return reports.select(*REPORT, F.from_json("content", JSON_ROOT, JSON_OPTIONS).alias("root"))
 
 
 def json_report_findings(reports: DataFrame) -> DataFrame:
     """One row per element of ``findings`` of JSON reports (baselined rows kept)."""
-    rows = _exploded(reports, JSON_ROOT, lambda r: vitems(r.findings))
+    rows = _exploded(_json_root(reports), F.col("root.findings"), FINDING)
     e = F.col("e")
     return rows.select(
         *REPORT, F.col("ordinal").cast("int").alias("ordinal"), vtext(e, "file").alias("file"),
@@ -58,7 +77,7 @@ def json_report_findings(reports: DataFrame) -> DataFrame:
 
 def json_report_obligations(reports: DataFrame) -> DataFrame:
     """One row per element of ``proofObligations`` of JSON reports (every outcome)."""
-    rows = _exploded(reports, JSON_ROOT, lambda r: vitems(r.proofObligations))
+    rows = _exploded(_json_root(reports), F.col("root.proofObligations"), OBLIGATION)
     e = F.col("e")
     return rows.select(
         *REPORT, F.col("ordinal").cast("int").alias("ordinal"), vtext(e, "file").alias("file"),
@@ -79,7 +98,7 @@ def json_declared_counts(reports: DataFrame) -> DataFrame:
         "obligations": vget(r.proofSummary, "$.total"),
         "skipped_checks": vget(r.analysisConfiguration, "$.skippedChecks"),
     }
-    root = reports.select(*REPORT, F.from_json("content", JSON_ROOT, JSON_OPTIONS).alias("root"))
+    root = _json_root(reports)
     overflow = F.lit(False)
     for leaf in leaves.values():
         overflow = overflow | vnumber_overflows(leaf)
@@ -89,17 +108,16 @@ def json_declared_counts(reports: DataFrame) -> DataFrame:
 
 def _first_run(reports: DataFrame) -> DataFrame:
     root = reports.select(*REPORT, F.from_json("content", SARIF_ROOT, JSON_OPTIONS).alias("root"))
-    runs = vitems(F.col("root.runs"))
-    return root.select(*REPORT, F.when(F.size(runs) > 0, runs[0]).alias("run"),
-                       (F.size(runs) > 0).alias("has_run"))
+    runs = F.col("root.runs")
+    has_run = F.coalesce(F.size(runs) > 0, F.lit(False))
+    return root.select(*REPORT, F.when(has_run, F.from_json(runs[0], RUN, JSON_OPTIONS)).alias("run"), has_run.alias("has_run"))
 
 
 def sarif_rule_descriptions(reports: DataFrame) -> DataFrame:
     """One row per distinct rule id of the first run's catalog; the last duplicate wins."""
-    rules = _first_run(reports).select(
-        *REPORT, F.posexplode(vitems(vget(F.col("run"), "$.tool.driver.rules"))).alias("i", "r"))
-    r = F.col("r")
-    entries = rules.select(*REPORT, "i", vtext(r, "id").alias("rule_id"),
+    rules = _exploded(_first_run(reports), F.col("run.tool.driver.rules"), RULE)
+    r = F.col("e")
+    entries = rules.select(*REPORT, F.col("ordinal").alias("i"), vtext(r, "id").alias("rule_id"),
                            vtext(vget(r, "$.shortDescription"), "text").alias("description"),
                            vtext(vget(r, "$.help"), "text").alias("help"))
     last = F.max_by(F.struct("description", "help"), "i")
@@ -114,8 +132,7 @@ def percent_decode(uri: Column) -> Column:
 
 def sarif_report_findings(reports: DataFrame) -> DataFrame:
     """Results of the first run, without 'unchanged' (baselined) and location-less results."""
-    results = _first_run(reports).select(
-        *REPORT, F.posexplode(vitems(vget(F.col("run"), "$.results"))).alias("ordinal", "e"))
+    results = _exploded(_first_run(reports), F.col("run.results"), RESULT)
     e = F.col("e")
     locations = vitems(vget(e, "$.locations"))
     kept = results.where((F.lower(vtext(e, "baselineState")) != "unchanged") & (F.size(locations) > 0))
@@ -141,16 +158,16 @@ def sarif_report_findings(reports: DataFrame) -> DataFrame:
 
 def sarif_baselined_counts(reports: DataFrame) -> DataFrame:
     """Per report: results of the first run marked 'unchanged' (with or without location)."""
-    results = _first_run(reports).select(
-        *REPORT, F.explode_outer(vitems(vget(F.col("run"), "$.results"))).alias("e"))
+    state = F.from_json("text", _fields("baselineState"), JSON_OPTIONS)
+    results = _first_run(reports).select(*REPORT, F.explode_outer("run.results").alias("text")).select(
+        *REPORT, F.to_variant_object(state).alias("e"))
     return results.groupBy(*REPORT).agg(
         F.count_if(F.lower(vtext(F.col("e"), "baselineState")) == "unchanged").alias("baselined"))
 
 
 def sarif_report_obligations(reports: DataFrame) -> DataFrame:
     """Proof obligations of the first run's properties; they carry no location."""
-    rows = _first_run(reports).select(
-        *REPORT, F.posexplode(vitems(vget(F.col("run"), "$.properties.proofObligations"))).alias("ordinal", "e"))
+    rows = _exploded(_first_run(reports), F.col("run.properties.proofObligations"), OBLIGATION)
     e = F.col("e")
     return rows.select(
         *REPORT, F.col("ordinal").cast("int").alias("ordinal"), F.lit("").alias("file"),
@@ -164,8 +181,8 @@ def sarif_report_obligations(reports: DataFrame) -> DataFrame:
 def sarif_declared_counts(reports: DataFrame) -> DataFrame:
     """SARIF declares only the obligation total: the size of the first run's array."""
     runs = _first_run(reports)
-    obligations = vget(F.col("run"), "$.properties.proofObligations")
-    count = F.when(F.col("has_run"), F.when(vis_array(obligations), F.size(vitems(obligations))).otherwise(0))
+    obligations = F.col("run.properties.proofObligations")
+    count = F.when(F.col("has_run"), F.when(obligations.isNotNull(), F.size(obligations)).otherwise(0))
     null_int = F.lit(None).cast("int")
     return runs.select(*REPORT, null_int.alias("files"), null_int.alias("violations"),
                        count.cast("int").alias("obligations"), null_int.alias("skipped_checks"),
