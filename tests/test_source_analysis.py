@@ -164,14 +164,17 @@ def test_very_long_string_and_blank_runs_do_not_fail(spark):
 
 
 def test_constructs_of_odd_declarations(spark):
-    # made up: an interface list after a discriminant, a case expression in a record, an abortable null statement, odd line ends
-    from codegauge.operators.rules import trailing_whitespace_violations
-    source = ("package P is\n   type T is new Base (D => 1) and Iface with null record;\n   type R is record\n"
-              "      X : Integer := (case B is when others => 1);\n   end record;\nend P;\n")
+    # made up: an interface list after a discriminant, a case expression in a record, an abortable null statement
+    spec = ("package P is\n   type T is new Base (D => 1) and Iface with null record;\n   type R is record\n"
+            "      X : Integer := (case B is when others => 1);\n   end record;\nend P;\n")
     body = "procedure Q is\nbegin\n   select\n      delay 1.0;\n   then abort null;\n   end select;\nend Q;\n"
-    lines = [(1, p, i + 1, t) for p, s in (("p.ads", source), ("q.adb", body)) for i, t in enumerate(s.splitlines())]
-    from codegauge.operators.constructs import source_constructs
-    from codegauge.operators.tokens import source_tokens
-    found = source_constructs(source_tokens(spark.createDataFrame(lines, "project_id bigint, path string, line int, text string")))
-    kinds = sorted((r.path, r.name) for r in found.collect() if r.name in ("and", "case", "null"))
-    assert kinds == [("p.ads", "case"), ("q.adb", "null")]
+    found = source_constructs(source_tokens(source_lines(sources(spark, spec, body))))
+    counted = found.where(F.col("kind").isin("bool_op", "case", "null_stmt"))
+    assert rows(counted, "path", "kind") == [("f0.adb", "case"), ("f1.adb", "null_stmt")]
+
+
+def test_other_line_separators_are_no_trailing_blanks(spark):
+    lines = spark.createDataFrame([(1, "a", 1, "x \u2028"), (1, "a", 2, "x \u0085"), (1, "a", 3, "x \t"), (1, "a", 4, " " * 60_000 + "x")],
+                                  "project_id long, path string, line int, text string")
+    found = R.trailing_whitespace_violations(lines, all_rules_active(spark))
+    assert rows(found, "line", "start_offset", "end_offset") == [(3, 1, 3)]
