@@ -105,6 +105,11 @@ def duplicate_blocks(spark: SparkSession, data_dir: str, min_tokens: int = 100)
     return blocks(analysis(spark, data_dir).cpd_tokens, min_tokens)
 
 
+def duplicate_blocks_small_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short copied passages: line ranges repeated in runs of 20 tokens."""
+    return duplicate_blocks(spark, data_dir, min_tokens=20)
+
+
 # Reference statements in DuckDB SQL over the input tables (registered as views
 # under their names); tests compare the Spark results with them.
 
