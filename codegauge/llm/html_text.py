@@ -24,6 +24,8 @@ from codegauge.llm.texts import text_slices
 SAMPLED_PAGES, LEAST_PAGES, ALIGNED_PAGES = 12, 3, 6
 #: Templates up to this size in all are sent to every task; larger ones are joined by host.
 SENT_BYTES = 32 << 20
+#: The same for the ids of sampled pages.
+SENT_IDS = 500_000
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = set("address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li "
@@ -224,6 +226,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     order = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "page_id")
     chosen = pages.where("host != '' and page_id is not null").select("host", "page_id").withColumn("nth", F.row_number().over(order)).where(
         F.col("nth") <= SAMPLED_PAGES).select("host", "page_id")
+    chosen = stored(chosen)
+    chosen = F.broadcast(chosen) if chosen.count() <= SENT_IDS else chosen
     sampled = pages.join(chosen, ["host", "page_id"]).where("html is not null").groupBy("host").agg(F.collect_list("html").alias("pages"))
 
     @F.pandas_udf("array<string>")
