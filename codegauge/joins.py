@@ -7,33 +7,36 @@ import weakref
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A per-project table row is well under 1 KiB; two million of them stay far
-# below executor memory when broadcast.  Larger tables take a shuffle join,
-# which adaptive execution splits when one project holds most rows.
+# Tables beyond either bound take a shuffle join, which adaptive execution
+# splits when one project holds most rows.
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 100 * 1024 * 1024
 
-# Measured row counts of the frames checked so far, forgotten with the frame.
-_measured: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
+# Rows and bytes of the frames checked so far, forgotten with the frame.
+_measured: "weakref.WeakKeyDictionary[DataFrame, tuple[int, int]]" = weakref.WeakKeyDictionary()
 
 
-def measured_rows(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> int:
-    """Rows of ``df``, counted up to ``max_rows + 1`` and remembered per frame."""
-    n = _measured.get(df)
-    if n is None:
-        n = df.limit(max_rows + 1).count()
-        _measured[df] = n
-    return n
+def measured_size(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[int, int]:
+    """Rows of ``df`` and their bytes as text, over up to ``max_rows + 1`` rows; remembered per frame."""
+    size = _measured.get(df)
+    if size is None:
+        width = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))).cast("long")
+        size = tuple(df.select(width.alias("width")).limit(max_rows + 1)
+                     .agg(F.count("*"), F.coalesce(F.sum("width"), F.lit(0))).first())
+        _measured[df] = size
+    return size
 
 
 def is_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (an actual measurement)."""
-    return measured_rows(df, max_rows) <= max_rows
+    """True when ``df`` is within both bounds (an actual measurement)."""
+    rows, size = measured_size(df, max_rows)
+    return rows <= max_rows and size <= MAX_BROADCAST_BYTES
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+    """``broadcast(df)`` when ``df`` is within the bounds of rows and bytes, else ``df``.
 
-    The row count is an actual measurement (a cheap job over a small table,
+    The size is an actual measurement (a cheap job over a small table,
     stopping after ``max_rows + 1`` rows), so the broadcast never grows past
     the bound as the data grows.
     """

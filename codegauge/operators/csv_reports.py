@@ -56,7 +56,7 @@ def csv_report_rows(reports: DataFrame) -> DataFrame:
     retried = first.withColumn("fields", F.when(
         (F.size("fields") != 7) & ~F.col("text").startswith('"'),
         _fields(F.concat(F.lit('"'), F.col("text")), F.col("sep"))).otherwise(F.col("fields")))
-    f = [ctl_trim(F.col("fields")[i]) for i in range(7)]
+    f = [ctl_trim(F.get("fields", F.lit(i))) for i in range(7)]
     parsed = retried.where(F.size("fields") == 7).select(
         *REPORT, "tool", "line_no", f[0].alias("file"),
         checked_int(f[1]).alias("line"), checked_int(f[2]).alias("column"),

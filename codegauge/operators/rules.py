@@ -63,6 +63,28 @@ def effective_rules(projects: DataFrame, catalog: DataFrame, overrides: DataFram
     return listed.unionByName(defaults)
 
 
+CATALOG_VALUES = ["rule_type", "severity", "quality", "impact", "attribute", "effort_min", "default_active"]
+
+
+def edited_catalog(catalog: DataFrame, edits: DataFrame) -> DataFrame:
+    """The catalog with each value's newest edit, and ``catalog_version``, the newest version per rule.
+
+    An edit leaves a value alone where it holds NULL.  A new default limit
+    counts only for rules that have one; edits of unknown rules are ignored.
+    """
+    def newest(name):
+        return F.max_by(name, F.when(F.col(name).isNotNull(), F.col("version"))).alias(f"new_{name}")
+
+    changes = edits.groupBy("rule_id").agg(*[newest(c) for c in [*CATALOG_VALUES, "maximum"]],
+                                           F.max("version").alias("catalog_version"))
+    params = F.transform_values("default_params", lambda key, value: F.when(
+        (key == "maximum") & F.col("new_maximum").isNotNull(), F.col("new_maximum").cast("string")).otherwise(value))
+    return (catalog.join(changes, "rule_id", "left")
+            .withColumns({c: F.coalesce(f"new_{c}", c) for c in CATALOG_VALUES})
+            .withColumns({"default_params": params, "catalog_version": F.coalesce("catalog_version", F.lit(0))})
+            .select(*catalog.columns, "catalog_version"))
+
+
 def rule_scope(active: DataFrame, rule_id: str) -> DataFrame:
     """Projects where ``rule_id`` is active, with its limit (size-checked broadcast)."""
     # ``active`` holds at most one row per project and rule; measuring it once

@@ -110,7 +110,7 @@ def _first_run(reports: DataFrame) -> DataFrame:
     root = reports.select(*REPORT, F.from_json("content", SARIF_ROOT, JSON_OPTIONS).alias("root"))
     runs = F.col("root.runs")
     has_run = F.coalesce(F.size(runs) > 0, F.lit(False))
-    return root.select(*REPORT, F.when(has_run, F.from_json(runs[0], RUN, JSON_OPTIONS)).alias("run"), has_run.alias("has_run"))
+    return root.select(*REPORT, F.when(has_run, F.from_json(F.get(runs, F.lit(0)), RUN, JSON_OPTIONS)).alias("run"), has_run.alias("has_run"))
 
 
 def sarif_rule_descriptions(reports: DataFrame) -> DataFrame:
@@ -136,7 +136,7 @@ def sarif_report_findings(reports: DataFrame) -> DataFrame:
     e = F.col("e")
     locations = vitems(vget(e, "$.locations"))
     kept = results.where((F.lower(vtext(e, "baselineState")) != "unchanged") & (F.size(locations) > 0))
-    physical = vget(locations[0], "$.physicalLocation")
+    physical = vget(F.get(locations, F.lit(0)), "$.physicalLocation")
     region = vget(physical, "$.region")
     level = F.lower(vtext(e, "level"))
     severity = (F.when(level == "error", F.lit("High")).when(level == "warning", F.lit("Medium"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -62,11 +63,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def store_rows(df):
+    """Write ``df`` once as Parquet in the shared folder and read it from there.
+
+    For rows that several outputs read by different keys: reading takes only the
+    columns and rows an output needs, and adaptive execution splits hot keys
+    while storing.
+    """
+    folder = f"{checkpoint_root(df.sparkSession)}/rows/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def materialize(df):
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 
-    Used for intermediates that feed many outputs (the token table, the
-    construct table, parsed report rows): later plans start from the stored
+    Used for intermediates that feed many per-file outputs (the token table
+    and the construct table): later plans start from the stored
     rows instead of re-deriving them, a lost executor re-reads them instead of
     recomputing, and the stored rows keep their partitioning by file.
     """
