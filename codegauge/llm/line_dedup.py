@@ -24,12 +24,12 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3, id_column: str = "do
 
     Adds n_lines and n_removed; columns of these names are replaced, all others
     are returned as they came.  Null texts stay null, texts of fewer lines than
-    a window stay whole.  Rows that share an id count as one text.  A null id
-    counts as the smallest.
+    a window stay whole.  Different texts that share an id are ordered by a hash;
+    rows with the same id and text count as one.  A null id counts as the smallest.
     """
     if window < 2:
         raise ValueError("a window needs at least two lines")
-    places = repeats.places_of(docs)
+    places, shared = repeats.places_of(docs), repeats.ids_repeat(docs, id_column)
     docs = docs.drop(*({"n_lines", "n_removed"} - {id_column, text_column}))
     text, width = docs.columns.index(text_column), len(docs.columns)
     id_at = docs.columns.index(id_column)
@@ -44,7 +44,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3, id_column: str = "do
                 hashes = range_hashes(lines.data, lines.start, lines.end)
                 at = np.flatnonzero(lines.position + window <= lines.count[lines.row])
                 second = join_hashes(hashes[at + window - 1], hashes[at])
-                yield from sender.add(repeats.text_ids(part, id_column)[lines.row[at]], lines.position[at],
+                ids, texts = repeats.text_ids(part, id_column, text_column, shared)
+                yield from sender.add(ids[lines.row[at]], texts[lines.row[at]], lines.position[at],
                                       window_hashes(hashes, window)[at], second)
         yield from sender.rest()
 
@@ -52,7 +53,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3, id_column: str = "do
         for part, marks in slices:
             data, bounds = text_bytes(part[f"c{text}"])
             lines = split_words(data, bounds, LINE_ENDS)
-            marked = np.unique(marks.of(repeats.text_ids(part, f"c{id_at}"), lines.first, lines.count))
+            marked = np.unique(marks.of(*repeats.text_ids(part, f"c{id_at}", f"c{text}", shared), lines.first, lines.count))
             gone = np.zeros(len(lines.row), bool)
             for step in range(window):
                 gone[marked + step] = True

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from codegauge.llm.texts import spark_long_hash, text_slices
+from codegauge.llm.texts import mix, range_hashes, spark_long_hash, text_bytes, text_slices
 
 #: Windows that a task gathers before it settles and sends them; bounds its memory.
 GATHERED = 3_000_000
@@ -25,30 +25,31 @@ SENT = T.StructType([T.StructField("place", T.IntegerType()), T.StructField("fou
                      T.StructField("block", T.BinaryType())])
 
 
-def in_other_texts(doc: np.ndarray, position: np.ndarray, heads: np.ndarray, group: np.ndarray) -> np.ndarray:
+def in_other_texts(doc: np.ndarray, text: np.ndarray, position: np.ndarray, heads: np.ndarray, group: np.ndarray) -> np.ndarray:
     """Occurrences of a window that two or more texts hold."""
     return (np.minimum.reduceat(doc, heads) != np.maximum.reduceat(doc, heads))[group]
 
 
-def in_earlier_texts(doc: np.ndarray, position: np.ndarray, heads: np.ndarray, group: np.ndarray) -> np.ndarray:
+def in_earlier_texts(doc: np.ndarray, text: np.ndarray, position: np.ndarray, heads: np.ndarray, group: np.ndarray) -> np.ndarray:
     """Occurrences of a window that a text with a smaller id holds too."""
     return doc > np.minimum.reduceat(doc, heads)[group]
 
 
-def all_but_first(doc: np.ndarray, position: np.ndarray, heads: np.ndarray, group: np.ndarray) -> np.ndarray:
-    """Every occurrence of a window but the first, by text id and then by position."""
-    least = doc == np.minimum.reduceat(doc, heads)[group]
-    first = np.minimum.reduceat(np.where(least, position, np.iinfo(np.int64).max), heads)[group]
-    return ~(least & (position == first))
+def all_but_first(doc: np.ndarray, text: np.ndarray, position: np.ndarray, heads: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Every occurrence of a window but the first, by text id, then by the text's hash and then by position."""
+    first = doc == np.minimum.reduceat(doc, heads)[group]
+    for values in (text, position):
+        first &= values == np.minimum.reduceat(np.where(first, values, np.iinfo(np.int64).max), heads)[group]
+    return ~first
 
 
-def _settle(rule: Callable, key: np.ndarray, doc: np.ndarray, position: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _settle(rule: Callable, key: np.ndarray, *occurrences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which occurrences ``rule`` finds among these, and which must still be compared with those of other tasks."""
     order = np.argsort(key, kind="stable")
     ordered = key[order]
     heads = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
     group = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(key))))
-    hit = rule(doc[order], position[order], heads, group)
+    hit = rule(*(c[order] for c in occurrences), heads, group)
     found, ask = np.zeros(len(key), bool), np.zeros(len(key), bool)
     found[order] = hit
     ask[order] = ~hit
@@ -65,14 +66,22 @@ def _from_planes(data: bytes) -> np.ndarray:
     return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel())
 
 
-def _pack(doc: np.ndarray, position: np.ndarray, key: np.ndarray | None = None) -> bytes:
-    return _planes(doc) + _planes(position) + (b"" if key is None else key.tobytes())
+def _pack(*columns: np.ndarray) -> bytes:
+    """Whole numbers as planes; hashes, which are unsigned, as they are."""
+    return b"".join(c.tobytes() if c.dtype == np.uint64 else _planes(c) for c in columns)
 
 
 def _unpack(block: bytes, keyed: bool) -> tuple[np.ndarray, ...]:
-    n = len(block) // (24 if keyed else 16) * 8
-    parts = _from_planes(block[:n]), _from_planes(block[n:2 * n])
-    return (*parts, np.frombuffer(block[2 * n:], np.uint64)) if keyed else parts
+    """(text id, text hash, position, window hash) if ``keyed``, else (row key, position)."""
+    numbers = 3 if keyed else 2
+    n = len(block) // (numbers + keyed)
+    parts = tuple(_from_planes(block[i * n:(i + 1) * n]) for i in range(numbers))
+    return (*parts, np.frombuffer(block[numbers * n:], np.uint64)) if keyed else parts
+
+
+def _row_keys(doc: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """One number for each text id and text hash; the id itself if the hash is 0."""
+    return doc ^ mix(text.view(np.uint64)).view(np.int64)
 
 
 def _blocks(place: np.ndarray, found: bool, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -95,21 +104,21 @@ class WindowSender:
         self.gathered: list[tuple[np.ndarray, ...]] = []
         self.size = 0
 
-    def add(self, doc: np.ndarray, position: np.ndarray, key: np.ndarray, second: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """``key`` and ``second`` are independent hashes of each window; the second chooses where it is compared."""
-        self.gathered.append((doc, position, key, (second % np.uint64(self.places)).astype(np.int32)))
+    def add(self, doc: np.ndarray, text: np.ndarray, position: np.ndarray, key: np.ndarray, second: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """``doc`` and ``text`` are from ``text_ids``; ``key`` and ``second`` are independent hashes of each window; the second chooses where it is compared."""
+        self.gathered.append((doc, text, position, key, (second % np.uint64(self.places)).astype(np.int32)))
         self.size += len(key)
         if self.size >= GATHERED:
             yield from self.rest()
 
     def rest(self) -> Iterator[pa.RecordBatch]:
         if self.size:
-            doc, position, key, place = map(np.concatenate, zip(*self.gathered))
+            doc, text, position, key, place = map(np.concatenate, zip(*self.gathered))
             self.gathered, self.size = [], 0
-            found, ask = _settle(self.rule, key, doc, position)
-            yield from _blocks(place[ask], False, doc[ask], position[ask], key[ask])
+            found, ask = _settle(self.rule, key, doc, text, position)
+            yield from _blocks(place[ask], False, doc[ask], text[ask], position[ask], key[ask])
             home = (spark_long_hash(doc[found]) % self.places).astype(np.int32)
-            yield from _blocks(home, True, doc[found], position[found])
+            yield from _blocks(home, True, _row_keys(doc[found], text[found]), position[found])
 
 
 def places_of(df: DataFrame) -> int:
@@ -126,13 +135,12 @@ def compare(sent: DataFrame, rule: Callable, places: int) -> DataFrame:
             yield batch.filter(pa.array(found))
             asked += [_unpack(b, True) for b in batch["block"].filter(pa.array(~found)).to_pylist()]
         if asked:
-            doc, position, key = map(np.concatenate, zip(*asked))
+            doc, text, position, key = map(np.concatenate, zip(*asked))
             del asked
-            hit, _ = _settle(rule, key, doc, position)
-            doc, position = doc[hit], position[hit]
-            order = np.lexsort((position, doc))
-            doc, position = doc[order], position[order]
-            yield from _blocks((spark_long_hash(doc) % places).astype(np.int32), True, doc, position)
+            hit, _ = _settle(rule, key, doc, text, position)
+            doc, row, position = doc[hit], _row_keys(doc[hit], text[hit]), position[hit]
+            order = np.lexsort((position, row))
+            yield from _blocks((spark_long_hash(doc[order]) % places).astype(np.int32), True, row[order], position[order])
 
     return sent.repartitionById(places, F.col("place")).mapInArrow(run, SENT)
 
@@ -142,13 +150,14 @@ class Marks:
 
     def __init__(self, blocks: list[bytes]) -> None:
         parts = [_unpack(b, False) for b in blocks] or [(np.zeros(0, np.int64),) * 2]
-        doc, position = map(np.concatenate, zip(*parts))
-        order = np.argsort(doc, kind="stable")
-        self.doc, self.position = doc[order], position[order]
+        row, position = map(np.concatenate, zip(*parts))
+        order = np.argsort(row, kind="stable")
+        self.row, self.position = row[order], position[order]
 
-    def of(self, docs: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    def of(self, doc: np.ndarray, text: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.ndarray:
         """Indices of found windows, when text i's windows start at ``first[i]``."""
-        low, high = np.searchsorted(self.doc, docs), np.searchsorted(self.doc, docs, "right")
+        rows = _row_keys(doc, text)
+        low, high = np.searchsorted(self.row, rows), np.searchsorted(self.row, rows, "right")
         size = high - low
         after = np.cumsum(size)
         source = np.repeat(low - (after - size), size) + np.arange(after[-1] if len(after) else 0)
@@ -156,9 +165,21 @@ class Marks:
         return (position + np.repeat(first, size))[position < np.repeat(count, size)]
 
 
-def text_ids(batch: pa.RecordBatch, column: str) -> np.ndarray:
-    """A null id counts as the smallest number."""
-    return batch[column].cast(pa.int64()).fill_null(np.iinfo(np.int64).min).to_numpy()
+def ids_repeat(docs: DataFrame, id_column: str) -> bool:
+    """Whether rows share an id; null counts as one."""
+    return not docs.groupBy(F.col(id_column).cast("long").alias("id")).agg(F.count("*").alias("n")).where("n > 1").isEmpty()
+
+
+def text_ids(batch: pa.RecordBatch, id_column: str, text_column: str, shared: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Id and text hash of each row, which tell rows apart where ids are ``shared``; else the hashes are 0.
+
+    A null id counts as the smallest number.
+    """
+    ids = batch[id_column].cast(pa.int64()).fill_null(np.iinfo(np.int64).min).to_numpy()
+    if not shared:
+        return ids, np.zeros(len(ids), np.int64)
+    data, bounds = text_bytes(batch[text_column])
+    return ids, range_hashes(data, bounds[:-1], bounds[1:]).view(np.int64)
 
 
 def deliver(docs: DataFrame, id_column: str, text_column: str, found: DataFrame, places: int,

@@ -65,13 +65,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_column: str =
     instead with ``digest``.
 
     Null and empty texts have no words and give an empty text.  Rows that share
-    an id count as one text and do not remove each other's words.  A null id
+    an id do not remove each other's words.  A null id
     counts as the smallest.  Texts shorter than the window are kept whole.
     Other columns are ignored.
     """
     if window < 2:
         raise ValueError("a window needs at least two words")
-    places = repeats.places_of(docs)
+    places, shared = repeats.places_of(docs), repeats.ids_repeat(docs, id_column)
     docs = docs.select(id_column, text_column)
     half = (window + 1) // 2
     run = window - half + 1
@@ -85,30 +85,31 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_column: str =
                 at = np.flatnonzero(_chosen(keys, run))
                 at = at[(words.position + half <= words.count[words.row])[at]]
                 second = join_hashes(hashes[at + half - 1], keys[at])
-                yield from sender.add(repeats.text_ids(part, id_column)[words.row[at]], words.position[at], keys[at], second)
+                ids, texts = repeats.text_ids(part, id_column, text_column, shared)
+                yield from sender.add(ids[words.row[at]], texts[words.row[at]], words.position[at], keys[at], second)
         yield from sender.rest()
 
     def long_windows(slices: Iterator[tuple[pa.RecordBatch, repeats.Marks]]) -> Iterator[pa.RecordBatch]:
         sender = repeats.WindowSender(repeats.in_earlier_texts, places)
         for part, marks in slices:
             words, hashes = _words(part["c1"])
-            ids = repeats.text_ids(part, "c0")
+            ids, texts = repeats.text_ids(part, "c0", "c1", shared)
             near = np.zeros(len(words.row) + 1, np.int64)
-            marked = np.unique(marks.of(ids, words.first, words.count))
+            marked = np.unique(marks.of(ids, texts, words.first, words.count))
             np.add.at(near, np.maximum(marked - run + 1, 0), 1)
             np.add.at(near, marked + 1, -1)
             at = _windows(words, window)
             at = at[np.cumsum(near)[at] > 0]
             keys = window_hashes(hashes, window)[at]
             second = join_hashes(window_hashes(hashes, half)[at], hashes[at + window - 1])
-            yield from sender.add(ids[words.row[at]], words.position[at], keys, second)
+            yield from sender.add(ids[words.row[at]], texts[words.row[at]], words.position[at], keys, second)
         yield from sender.rest()
 
     def kept(slices: Iterator[tuple[pa.RecordBatch, repeats.Marks]]) -> Iterator[pa.RecordBatch]:
         for part, marks in slices:
             words = split_words(*text_bytes(part["c1"]), WHITE_SPACE)
             cover = np.zeros(len(words.row) + 1, np.int64)
-            marked = np.unique(marks.of(repeats.text_ids(part, "c0"), words.first, words.count))
+            marked = np.unique(marks.of(*repeats.text_ids(part, "c0", "c1", shared), words.first, words.count))
             cover[marked] += 1
             ends = np.minimum(marked + window, len(words.row))
             np.subtract.at(cover, ends, 1)
@@ -122,8 +123,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_column: str =
                 [part["c0"].cast(pa.int64()), pa.array(words.count), pa.array(removed.astype(np.int64)),
                  pa.array(texts, pa.string() if digest else pa.binary()).cast(pa.string())], names=(DIGEST if digest else KEPT).names)
 
-    shared = repeats.compare(docs.mapInArrow(short_windows, repeats.SENT), repeats.in_other_texts, places)
-    candidates = repeats.deliver(docs, id_column, text_column, shared, places, long_windows, repeats.SENT)
+    halves = repeats.compare(docs.mapInArrow(short_windows, repeats.SENT), repeats.in_other_texts, places)
+    candidates = repeats.deliver(docs, id_column, text_column, halves, places, long_windows, repeats.SENT)
     repeated = repeats.compare(candidates, repeats.in_earlier_texts, places)
     return repeats.deliver(docs, id_column, text_column, repeated, places, kept, DIGEST if digest else KEPT)
 

@@ -45,6 +45,17 @@ def test_other_columns_stay_and_clashing_ones_are_replaced(spark):
     assert remove_repeated_lines(df.limit(0)).count() == 0
 
 
+def test_texts_without_an_id_or_with_one_id_lose_only_their_own_lines(spark):
+    lines = lambda name, n=12: "\n".join(f"{name}{i}" for i in range(n))
+    for i in (None, 7):
+        df = spark.createDataFrame([(i, lines("a") + "\nx\ny\nz"), (i, lines("b")), (i, lines("c", 20)), (9, "x\ny\nz"), (i, "x\ny\nz\n" + lines("d"))],
+                                   "doc_id bigint, text string").repartition(3)
+        got = {r.text[0] if r.text else "": (r.text, r.n_removed) for r in remove_repeated_lines(df).collect()}
+        assert got["b"] == (lines("b"), 0) and got["c"] == (lines("c", 20), 0) and got[""] == ("", 3)
+        first = [t.count("x\ny\nz") for t, _ in got.values()]
+        assert sum(first) == 1 and sum(n for _, n in got.values()) == 6
+
+
 def test_all_documents(spark, data_root):
     folder = f"{data_root}/sf0.001"
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}

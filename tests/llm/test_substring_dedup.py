@@ -45,6 +45,13 @@ def test_rows_with_one_id_keep_their_words(spark):
     assert sorted(r.n_removed for r in remove_repeated_passages(df).collect()) == [0, 0, 0]
 
 
+def test_texts_with_one_id_lose_only_their_own_words(spark):
+    words = lambda name, n=20: " ".join(f"{name}{i}" for i in range(n))
+    df = spark.createDataFrame([(1, words("a")), (2, words("b") + " " + words("a")), (2, words("c", 60))], "doc_id bigint, text string")
+    got = {r.kept_text for r in remove_repeated_passages(df).collect()}
+    assert got == {words("a"), words("b"), words("c", 60)}
+
+
 def test_digest_over_documents(spark, data_root):
     folder = f"{data_root}/sf0.001"
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
