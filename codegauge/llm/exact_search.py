@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from codegauge.llm.storage import stored
+
 #: Queries that one pass over the candidates answers, and candidates that are scored at once.
 PASS_QUERIES = 20_000
 BLOCK = 4_096
 #: Queries whose scores a task holds at once.
 ROWS = 256
 
-FOUND = T.StructType([T.StructField("query_id", T.LongType()), T.StructField("vec_id", T.LongType()),
+FOUND = T.StructType([T.StructField("query", T.LongType()), T.StructField("query_id", T.LongType()), T.StructField("vec_id", T.LongType()),
                       T.StructField("score", T.LongType())])
 
 
@@ -62,20 +64,23 @@ def top_matches(candidates: DataFrame, queries: DataFrame, k: int = 5) -> DataFr
 
     Both tables are (vec_id, weights) with integer weights.  A vector is no
     match for a query of its own vec_id.  Ties go to the smaller vec_id, repeated
-    rows count once each, and fewer candidates than ``k`` are all returned.
+    candidates count once each, and fewer candidates than ``k`` are all returned.
+    Equal query rows are one query.  Different vectors under one vec_id are
+    queries of their own, each with ``k`` ranks.
 
     Each task turns blocks of candidates into postings by component, and adds
     the weighted postings of a query's terms to a dense array of scores.  Only
     the best ``k`` of a block stay.  Queries come in passes of about
     ``PASS_QUERIES``, each broadcast, so memory does not grow with their number.
     """
+    queries = stored(queries.select("vec_id", "weights").distinct())
     passes = -(-queries.count() // PASS_QUERIES) or 1
-    part = F.pmod(F.xxhash64("vec_id"), F.lit(passes))
+    part = F.pmod(F.xxhash64("vec_id", "weights"), F.lit(passes))
     found = None
     for i in range(passes):
-        one = _one_pass(candidates, queries.where(part == i).toArrow(), k)
+        one = _one_pass(candidates, queries.where(part == i).toArrow(), k).withColumn("pass", F.lit(i))
         found = one if found is None else found.union(one)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("pass", "query").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -96,16 +101,17 @@ def _one_pass(candidates: DataFrame, queries: pa.Table, k: int) -> DataFrame:
                 postings = [(np.flatnonzero(column), column[column != 0]) for column in matrix.T]
                 found = [best]
                 for row in range(0, len(ids), ROWS):
-                    query = ids[row:row + ROWS]
+                    query = np.arange(row, min(row + ROWS, len(ids)))
                     scores = _accumulate(weights[row:row + ROWS].astype(np.int64), postings, len(vec))
-                    own = query[:, None] == vec
+                    own = ids[query, None] == vec
                     scores[own] = np.iinfo(np.int64).min
                     nth = max(len(vec) - k, 0)
                     least = np.partition(scores, nth, axis=1)[:, nth]
                     q, v = np.nonzero((scores >= least[:, None]) & ~own)
                     found.append(_best(query[q], vec[v], scores[q, v], k))
                 best = _best(*map(np.concatenate, zip(*found)), k)
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, best)), names=FOUND.names)
+        query, vec, score = best
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, (query, ids[query], vec, score))), names=FOUND.names)
 
     return candidates.mapInArrow(run, FOUND)
 

@@ -39,6 +39,17 @@ def test_few_and_no_candidates(spark):
     assert top_matches(df, df.limit(0)).count() == 0
 
 
+def test_repeated_queries_get_all_their_ranks(spark, monkeypatch):
+    rows = [(i, [i, 1]) for i in range(9)]
+    df = spark.createDataFrame(rows, "vec_id bigint, weights array<bigint>")
+    queries = spark.createDataFrame([(0, [1, 0]), (0, [1, 0]), (0, [-1, 0]), (3, [1, 0])], df.schema).repartition(3)
+    up, down = [8, 7, 6, 5, 4], [1, 2, 3, 4, 5]
+    want = sorted([(0, n, v, v) for n, v in enumerate(up, 1)] + [(0, n, v, -v) for n, v in enumerate(down, 1)] + [(3, n, v, v) for n, v in enumerate(up, 1)])
+    assert sorted(tuple(r) for r in top_matches(df, queries).collect()) == want
+    monkeypatch.setattr(exact_search, "PASS_QUERIES", 1)
+    assert sorted(tuple(r) for r in top_matches(df, queries).collect()) == want
+
+
 def test_all_embeddings(spark, data_root):
     folder = f"{data_root}/sf0.001"
     rows = [(r.vec_id, r.embedding) for r in spark.read.parquet(f"{folder}/embeddings.parquet").collect()]
