@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -31,7 +32,7 @@ PASS_BYTES = 32 << 20
 #: Words between the places from which a text is searched.
 STRETCH = 512
 
-FOUND = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("n_words", T.LongType()),
+FOUND = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("digest", T.StringType()), T.StructField("n_words", T.LongType()),
                       T.StructField("hit_words", T.ArrayType(T.LongType())), T.StructField("items", T.ArrayType(T.StringType()))])
 
 
@@ -42,7 +43,7 @@ def lower_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
 
 
 class Patterns(NamedTuple):
-    """Patterns of one length: their words, the items that hold each, and the search tables."""
+    """Patterns of one length: the hashes of their words, the items that hold each, and the search tables."""
 
     length: int
     block: int
@@ -53,31 +54,49 @@ class Patterns(NamedTuple):
     shifts: np.ndarray
     #: Hash of each pattern's last block, in order.
     suffixes: np.ndarray
+    #: Words of the benchmark, and where each pattern starts among them.
+    source: Words
+    first: np.ndarray
 
 
 def compile_patterns(benchmark: pa.Table, window: int, block: int = 3) -> list[Patterns]:
     """Search tables for every ``window`` consecutive words of the items; a shorter item is one pattern."""
     words, hashes = lower_words(benchmark["text"].combine_chunks())
-    holders: dict[int, dict[bytes, set[str]]] = defaultdict(lambda: defaultdict(set))
+    numbers: dict[bytes, int] = {}
+    data = words.data.tobytes()
+    number = np.array([numbers.setdefault(data[a:b], len(numbers)) for a, b in zip(words.start.tolist(), words.end.tolist())], np.int64)
+    holders: dict[int, dict[bytes, tuple[int, set[str]]]] = defaultdict(dict)
     for item, first, count in zip(benchmark["item_id"].to_pylist(), words.first, words.count):
         size = min(window, count)
         for at in range(first, first + count - size + 1 if size else first):
-            holders[int(size)][hashes[at:at + size].tobytes()].add(str(item))
+            holders[int(size)].setdefault(number[at:at + size].tobytes(), (at, set()))[1].add(str(item))
     out = []
     for size, found in holders.items():
         width = min(block, size)
-        rows = np.frombuffer(b"".join(found), np.uint64).reshape(-1, size)
+        starts = np.array([at for at, _ in found.values()])
+        rows = hashes[starts[:, None] + np.arange(size)]
         ends = np.arange(width, size + 1)
         keys = np.stack([window_hashes(rows[:, e - width:e].T, width)[0] for e in ends])
         blocks, group = np.unique(keys, return_inverse=True)
         shifts = np.full(len(blocks), size - width + 1)
         np.minimum.at(shifts, group.ravel(), np.repeat(size - ends, len(rows)))
         order = np.argsort(keys[-1], kind="stable")
-        items = [tuple(sorted(i)) for i in found.values()]
-        out.append(Patterns(size, width, rows[order], [items[i] for i in order], blocks, shifts, keys[-1][order]))
+        items = [tuple(sorted(i)) for _, i in found.values()]
+        out.append(Patterns(size, width, rows[order], [items[i] for i in order], blocks, shifts, keys[-1][order], words, starts[order]))
     return out
 
 
+def same_words(a: Words, i: np.ndarray, b: Words, j: np.ndarray) -> np.ndarray:
+    """Whether word ``i`` of ``a`` has the bytes of word ``j`` of ``b``, for each pair."""
+    size = a.end[i] - a.start[i]
+    same = size == b.end[j] - b.start[j]
+    size = np.where(same, size, 0)
+    pair = np.repeat(np.arange(len(size)), size)
+    step = np.arange(len(pair)) - (np.cumsum(size) - size)[pair]
+    same[pair[a.data[a.start[i][pair] + step] != b.data[b.start[j][pair] + step]]] = False
+    return same
+
+
 def search(patterns: Patterns, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Occurrences as (index of the first word, index of the pattern)."""
     length, width = patterns.length, patterns.block
@@ -109,6 +128,8 @@ def search(patterns: Patterns, words: Words, hashes: np.ndarray) -> tuple[np.nda
     same = np.ones(len(start), bool)
     for i in range(length):
         same[same] = hashes[start[same] + i] == patterns.words[which[same], i]
+    for i in range(length):
+        same[same] = same_words(words, start[same] + i, patterns.source, patterns.first[which[same]] + i)
     return start[same], which[same]
 
 
@@ -130,15 +151,17 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = -(-size // PASS_BYTES) or 1
     part = F.pmod(F.xxhash64("item_id"), F.lit(passes))
-    found = [_one_pass(docs, benchmark.where(part == i).toArrow(), window) for i in range(passes)]
-    if passes == 1:
-        return found[0]
-    everything = found[0]
-    for other in found[1:]:
-        everything = everything.union(other.where("size(items) > 0"))
-    merged = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c))))
-    return everything.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), merged("hit_words").alias("hit_words"),
-                                            merged("items").alias("items"))
+    # id and digest tell rows apart when the passes meet; rows equal in both have equal results
+    docs = docs.select("doc_id", "text", (F.sha2("text", 256) if passes > 1 else F.lit(None).cast("string")).alias("digest"))
+    first, *others = [_one_pass(docs, benchmark.where(part == i).toArrow(), window) for i in range(passes)]
+    if not others:
+        return first.drop("digest")
+    more = reduce(DataFrame.union, [o.where("size(items) > 0").dropDuplicates(["doc_id", "digest"]) for o in others])
+    more = more.groupBy(F.col("doc_id").alias("other_id"), F.col("digest").alias("other_digest")).agg(
+        F.flatten(F.collect_list("hit_words")).alias("more_words"), F.flatten(F.collect_list("items")).alias("more_items"))
+    merged = lambda a, b: F.array_sort(F.array_union(a, F.coalesce(b, F.array().cast(first.schema[a].dataType)))).alias(a)
+    same_row = first["doc_id"].eqNullSafe(more["other_id"]) & (first["digest"] == more["other_digest"])
+    return first.join(more, same_row, "left").select("doc_id", "n_words", merged("hit_words", "more_words"), merged("items", "more_items"))
 
 
 def _one_pass(docs: DataFrame, benchmark: pa.Table, window: int) -> DataFrame:
@@ -160,10 +183,10 @@ def _one_pass(docs: DataFrame, benchmark: pa.Table, window: int) -> DataFrame:
                 count = np.bincount(words.row[at], minlength=len(words.count))
                 offsets = pa.array(np.concatenate([[0], np.cumsum(count)]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"].cast(pa.int64()), pa.array(words.count), pa.ListArray.from_arrays(offsets, pa.array(words.position[at])),
+                    [part["doc_id"].cast(pa.int64()), part["digest"], pa.array(words.count), pa.ListArray.from_arrays(offsets, pa.array(words.position[at])),
                      pa.array([sorted(items.get(i, ())) for i in range(len(words.count))], pa.list_(pa.string()))], names=FOUND.names)
 
-    return docs.select("doc_id", "text").mapInArrow(run, FOUND)
+    return docs.mapInArrow(run, FOUND)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:

@@ -2,6 +2,8 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from codegauge.llm import decontamination
@@ -53,6 +55,24 @@ def test_matches_brute_force(spark, monkeypatch):
     assert clean.columns == docs.columns
 
 
+def test_every_row_has_its_own_result_in_any_number_of_passes(spark, monkeypatch):
+    docs = spark.createDataFrame([(None, "x a b"), (None, "c d y y"), (None, None), (4, "a b c d"), (4, "a b c d"), (4, "z")], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(i, t) for i, t in enumerate(["a b", "c d", "b c", "q r", "s t", "u v"])], "item_id bigint, text string")
+    want = sorted([(3, [1, 2], ["0"]), (4, [0, 1], ["1"]), (0, [], []), (4, [0, 1, 2, 3], ["0", "1", "2"]), (4, [0, 1, 2, 3], ["0", "1", "2"]), (1, [], [])])
+    for size in (1 << 20, 4):
+        monkeypatch.setattr(decontamination, "PASS_BYTES", size)
+        assert sorted((r.n_words, r.hit_words, r.items) for r in find_benchmark_passages(docs, benchmark).collect()) == want
+
+
+def test_words_with_equal_hashes_are_no_match(monkeypatch):
+    monkeypatch.setattr(decontamination, "range_hashes", lambda data, start, end: (end > start).astype(np.uint64))
+    benchmark = pa.table({"item_id": ["1", "2"], "text": ["red fox", "old owl"]})
+    words, hashes = decontamination.lower_words(pa.array(["a red fox", "old oak, old owl"]))
+    (patterns,) = decontamination.compile_patterns(benchmark, 10)
+    start, which = decontamination.search(patterns, words, hashes)
+    assert sorted((s, patterns.items[w]) for s, w in zip(start.tolist(), which)) == [(1, ("1",)), (5, ("2",))]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id bigint, text string")
     benchmark = spark.createDataFrame([(1, "a b")], "item_id bigint, text string")
