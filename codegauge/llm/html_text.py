@@ -9,7 +9,8 @@ too are known by their elements and class names.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Generator, Iterator
 from html import unescape
 
 import pandas as pd
@@ -38,7 +39,6 @@ NOT_TEXT = set("aside button canvas datalist dialog embed footer form head ifram
 BESIDE = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
              "cookies disqus footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo recommended related replies "
              "respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
-DEEPEST = 150
 
 MARKUP = re.compile(r"""<!--(?s:.*?)(?:-->|\Z) | <[!?][^>]*+(?:>|\Z)
     | <(?P<end>/?)(?P<tag>[A-Za-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)""", re.X)
@@ -48,27 +48,30 @@ RAW = {tag: re.compile(f"</{tag}[^>]*+(?:>|\\Z)", re.I) for tag in ("script", "s
 
 
 class Node:
-    __slots__ = ("tag", "names", "children")
+    __slots__ = ("tag", "names", "children", "holds_article")
 
     def __init__(self, tag: str, names: frozenset[str] = frozenset()) -> None:
         self.tag, self.names = tag, names
         self.children: list[Node | str] = []
+        self.holds_article = False
 
 
 class _Builder:
-    """Builds a tree from any input; elements deeper than ``DEEPEST`` become part of the one above."""
+    """Builds a tree of any depth from any input."""
 
     def __init__(self) -> None:
         self.root = Node("html")
         self.open = [self.root]
+        #: Where elements of each tag are in ``open``, so that none is searched for.
+        self.places: dict[str, list[int]] = defaultdict(list)
 
     def end(self, tags: set[str], within: set[str]) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in tags:
-                del self.open[i:]
-                return
-            if self.open[i].tag in within:
-                return
+        """Close the innermost open element of ``tags``, unless one of ``within`` is open inside it."""
+        innermost = lambda names: max((self.places[n][-1] for n in names if self.places.get(n)), default=0)
+        at = innermost(tags)
+        if at and at >= innermost(within):
+            while len(self.open) > at:
+                self.places[self.open.pop().tag].pop()
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in ("html", "body"):
@@ -86,7 +89,13 @@ class _Builder:
                     names.update(re.split("[^a-z0-9]+", word))
         node = Node(tag, frozenset(names & BESIDE))
         self.open[-1].children.append(node)
-        if tag not in VOID and len(self.open) < DEEPEST:
+        if tag in ("article", "main"):
+            for above in reversed(self.open):
+                if above.holds_article:
+                    break
+                above.holds_article = True
+        if tag not in VOID:
+            self.places[tag].append(len(self.open))
             self.open.append(node)
 
 
@@ -115,100 +124,119 @@ def parse(html: str) -> Node:
     return builder.root
 
 
-def _holds_article(node: Node) -> bool:
-    return any(isinstance(c, Node) and (c.tag in ("article", "main") or _holds_article(c)) for c in node.children)
+def content_tree(tree: Node) -> Node:
+    """The tree without parts beside the article; around an article, only what leads to it."""
+    root = Node(tree.tag)
+    walk = [(root, iter(tree.children), False)]
+    while walk:
+        out, rest, inside = walk[-1]
+        for child in rest:
+            if isinstance(child, str):
+                out.children.append(child)
+                continue
+            main = child.tag in ("article", "main")
+            beside = (child.tag in NOT_TEXT or child.tag == "header" and not inside or
+                      bool(child.names & {"comment", "comments", "replies", "respond", "related"} if main else child.names))
+            if not beside or child.tag not in ("script", "style") and not inside and not main and child.holds_article:
+                out.children.append(kept := Node(child.tag))
+                walk.append((kept, iter(child.children), inside or main))
+                break
+        else:
+            walk.pop()
+            articles = [c for c in out.children if isinstance(c, Node) and (c.tag in ("article", "main") or c.holds_article)]
+            out.holds_article = bool(articles)
+            if articles and not inside:
+                out.children = list(articles)
+    return root
 
 
-def content_tree(node: Node, inside: bool = False) -> Node:
-    """The tree without parts beside the article; around an article, only what leads to it."""
-    out = Node(node.tag)
-    for child in node.children:
-        if isinstance(child, str):
-            out.children.append(child)
-            continue
-        main = child.tag in ("article", "main")
-        beside = (child.tag in NOT_TEXT or child.tag == "header" and not inside or
-                  bool(child.names & {"comment", "comments", "replies", "respond", "related"} if main else child.names))
-        if not beside or child.tag not in ("script", "style") and not inside and not main and _holds_article(child):
-            out.children.append(content_tree(child, inside or main))
-    articles = [c for c in out.children if isinstance(c, Node) and (c.tag in ("article", "main") or _holds_article(c))]
-    if articles and not inside:
-        out.children = list(articles)
-    return out
-
-
-def blocks(tree: Node) -> list[tuple[str, str]]:
-    """(path of elements, text) of every block with text, in page order; white space is one blank."""
-    out: list[tuple[str, str]] = []
+def blocks(tree: Node) -> tuple[list[str], Node]:
+    """The text of every block, in page order and with white space as one blank, and the elements that hold them as a tree."""
+    found: list[str] = []
     text: list[str] = []
 
-    def close(path: str) -> None:
+    def close(node: Node) -> None:
         if joined := " ".join("".join(text).split()):
-            out.append((path, joined))
+            found.append(joined)
+            node.children.append(joined)
         text.clear()
 
-    def walk(node: Node, path: str) -> None:
-        for child in node.children:
+    root = Node(tree.tag)
+    walk = [(root, iter(tree.children), True)]
+    while walk:
+        node, rest, is_block = walk[-1]
+        for child in rest:
             if isinstance(child, str):
                 text.append(child)
             elif child.tag == "br":
                 text.append(" ")
             elif child.tag in BLOCKS:
-                close(path)
-                walk(child, f"{path}/{child.tag}")
-                close(f"{path}/{child.tag}")
+                close(node)
+                node.children.append(block := Node(child.tag))
+                walk.append((block, iter(child.children), True))
+                break
             else:
-                walk(child, path)
-
-    walk(tree, tree.tag)
-    close(tree.tag)
-    return out
-
-
-def _as_elements(tree: Node) -> Node:
-    """The blocks of a tree as leaves below their elements, for matching."""
-    root = Node("html")
-    for path, text in blocks(tree):
-        node = root
-        for tag in path.split("/")[1:]:
-            last = node.children[-1] if node.children else None
-            if not (isinstance(last, Node) and last.tag == tag and tag not in ("p", "li", "td")):
-                node.children.append(last := Node(tag))
-            node = last
-        node.children.append(text)
-    return root
-
-
-def match(a: Node, b: Node) -> tuple[int, list[tuple[str, str]]]:
-    """Simple tree matching: the size of the largest alignment that keeps order and depth, and its aligned texts."""
+                walk.append((node, iter(child.children), False))
+                break
+        else:
+            walk.pop()
+            if is_block:
+                close(node)
+                if walk and not node.children:
+                    walk[-1][0].children.pop()
+    return found, root
+
+
+def _match(a: Node, b: Node) -> Generator[Generator, tuple, tuple]:
+    """Yields the matches of children that it needs; aligned texts are nested pairs, so that joining them costs nothing."""
     if a.tag != b.tag:
-        return 0, []
-    row: list[tuple[int, list]] = [(0, [])] * (len(b.children) + 1)
+        return 0, None
+    row: list[tuple] = [(0, None)] * (len(b.children) + 1)
     for x in a.children:
-        above, row = row, [(0, [])]
+        above, row = row, [(0, None)]
         for j, y in enumerate(b.children):
             if isinstance(x, str) or isinstance(y, str):
-                size, pairs = (2 if x == y else 1, [(x, y)]) if isinstance(x, str) and isinstance(y, str) else (0, [])
+                size, same = (2 if x == y else 1, x if x == y else None) if isinstance(x, str) and isinstance(y, str) else (0, None)
             else:
-                size, pairs = match(x, y)
+                size, same = yield _match(x, y)
             best = max(above[j + 1], row[j], key=lambda r: r[0])
-            row.append((above[j][0] + size, above[j][1] + pairs) if size and above[j][0] + size > best[0] else best)
+            row.append((above[j][0] + size, (above[j][1], same) if same else above[j][1]) if size and above[j][0] + size > best[0] else best)
     return 1 + row[-1][0], row[-1][1]
 
 
+def aligned_texts(a: Node, b: Node) -> set[str]:
+    """Texts that read alike where simple tree matching aligns them: in the largest alignment that keeps order and depth."""
+    calls, result = [_match(a, b)], None
+    while calls:
+        try:
+            calls.append(calls[-1].send(result))
+            result = None
+        except StopIteration as done:
+            calls.pop()
+            result = done.value
+    texts, left = set(), [result[1]]
+    while left:
+        part = left.pop()
+        if isinstance(part, str):
+            texts.add(part)
+        elif part:
+            left += part
+    return texts
+
+
 def induce_template(pages: list[str]) -> list[str]:
     """Texts of the blocks that align and read alike in all of ``pages``; none if too few pages differ in their longest block."""
     different: dict[str, Node] = {}
     for page in sorted(pages):
-        tree = content_tree(parse(page))
-        if found := blocks(tree):
-            different.setdefault(max((text for _, text in found), key=len), _as_elements(tree))
+        found, elements = blocks(content_tree(parse(page)))
+        if found:
+            different.setdefault(max(found, key=len), elements)
     if len(different) < LEAST_PAGES:
         return []
     first, *others = list(different.values())[:ALIGNED_PAGES]
     constant = None
     for other in others:
-        same = {x for x, y in match(first, other)[1] if x == y}
+        same = aligned_texts(first, other)
         constant = same if constant is None else constant & same
     return sorted(constant or ())
 
@@ -244,7 +272,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 texts = []
                 for html, template in zip(part["html"].to_pylist(), part["template"].to_pylist()):
                     constant = set(template or ())
-                    texts.append("\n".join(t for _, t in blocks(content_tree(parse(html or ""))) if t not in constant))
+                    texts.append("\n".join(t for t in blocks(content_tree(parse(html or "")))[0] if t not in constant))
                 yield pa.RecordBatch.from_arrays([part["page_id"].cast(pa.int64()), part["url"], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
     return known.select("page_id", "url", "html", "template").mapInArrow(run, "page_id bigint, url string, text string")

@@ -23,6 +23,13 @@ def test_article_and_odd_pages(spark):
         "A & B\none two three\nfür\nx\ny\nz", "", "", "plain < text", "open", "deep", "yes", texts(spark, [(None, pages[7])])[0], "same"]
 
 
+def test_text_behind_deep_elements_stays(spark):
+    page = lambda i, n: "<div><article>" + "<div>" * n + f"in {i}" + "</div>" * n + f"<p>the rest of {i}</p><p>Read on</p></article></div><p>beside</p>"
+    assert texts(spark, [(None, page(1, 200)), (None, page(2, 20_000))]) == ["in 1\nthe rest of 1\nRead on", "in 2\nthe rest of 2\nRead on"]
+    assert texts(spark, [("http://a.example", page(i, 3_000)) for i in range(4)]) == [f"in {i}\nthe rest of {i}" for i in range(4)]
+    assert texts(spark, [(None, "<p><table>" + "<div>x" * 50_000)])[0].count("x") == 50_000
+
+
 def test_template_of_a_host_goes(spark):
     page = "<div><p>Welcome to our site</p></div><div><p>Story {0} is about number {0}</p><p>and more of {0}</p><p>Read on every day</p></div>"
     pages = [("https://a.example/x", page.format(i)) for i in range(5)] + [("http://b.example", page.format(9))] + [("https://c.example/", page.format(7))] * 4
