@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from codegauge.llm.storage import stored
 from codegauge.llm.texts import text_slices
 
-#: Texts sampled for each language, how much of each is used, and the size of a dictionary at most.
+#: Texts sampled for each language, how many places of each are used, and the size of a dictionary at most.
 SAMPLED_TEXTS = 400
-SAMPLED_CHARS = 4_000
+EXCERPTS = 8
 DICTIONARY_BYTES = 1 << 19
 #: A text is compressed in pieces of this many bytes, so that the dictionary matters throughout.
 PIECE = 4_096
@@ -35,18 +36,40 @@ def plain_letters(text: str) -> bytes:
     return _OTHER(" ", text.lower()).encode()
 
 
+def equal_share(sizes: list[int], total: int) -> int:
+    """How much to take of each text at most, so that all together give ``total`` if they hold it."""
+    for i, size in enumerate(sorted(sizes)):
+        share = -(-total // (len(sizes) - i))
+        if size >= share:
+            return share
+        total -= size
+    return max(sizes)
+
+
 def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     """Raw-content dictionary of each language in ``labelled`` (doc_id, text, lang).
 
     Holds excerpts of at most ``SAMPLED_TEXTS`` texts for each language, chosen
-    by a hash of doc_id; only these reach the driver.  Rows with a null lang,
-    text or doc_id are ignored.
+    by a hash of doc_id; only these reach the driver.  Excerpts come from places
+    spread over the whole text, and are longer where a language has few or short
+    texts, until the dictionary is full.  Rows with a null lang, text or doc_id
+    are ignored.
     """
     labelled = labelled.where("lang is not null and text is not null and doc_id is not null")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = labelled.select("doc_id", "lang").withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= SAMPLED_TEXTS)
-    excerpts = labelled.select("doc_id", "lang", F.substring("text", 1, SAMPLED_CHARS).alias("text")).join(
-        F.broadcast(chosen), ["doc_id", "lang"]).select("lang", "nth", "text").collect()
+    letters = stored(labelled.join(F.broadcast(chosen), ["doc_id", "lang"]).select(
+        "lang", "nth", F.regexp_replace(F.lower("text"), r"[^\p{L}]+", " ").alias("text")))
+    sizes: dict[str, list[int]] = {}
+    for lang, size in letters.select("lang", F.octet_length("text")).collect():
+        sizes.setdefault(lang, []).append(size)
+    shares = letters.sparkSession.createDataFrame([(lang, equal_share(s, DICTIONARY_BYTES)) for lang, s in sizes.items()], "lang string, share bigint")
+    length = F.length("text")
+    wanted = F.ceil(F.col("share") * length / F.octet_length("text"))
+    spread = F.transform(F.sequence(F.lit(0), F.lit(EXCERPTS - 1)), lambda i: F.substring(
+        "text", F.floor(i * length / EXCERPTS).cast("int") + 1, F.ceil(wanted / EXCERPTS).cast("int")))
+    excerpts = letters.join(F.broadcast(shares), "lang").select(
+        "lang", "nth", F.when(wanted >= length, F.col("text")).otherwise(F.concat_ws(" ", spread)).alias("text")).where("text != ''").collect()
     texts: dict[str, list[str]] = {}
     for row in sorted(excerpts):
         texts.setdefault(row.lang, []).append(row.text)

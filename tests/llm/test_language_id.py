@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from codegauge.llm.language_id import document_languages, identify_languages, learn_dictionaries
+from codegauge.llm.language_id import DICTIONARY_BYTES, document_languages, identify_languages, learn_dictionaries
 
 
 def test_held_out_accuracy(spark, data_root):
@@ -12,6 +12,15 @@ def test_held_out_accuracy(spark, data_root):
     assert got.where("not rejected").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
 
 
+def test_few_long_texts_fill_the_dictionary_from_all_their_parts(spark):
+    part = lambda word: f"{word} " * (150_000 // len(word))
+    text = part("preamble") + part("middle") + part("é") + part("closing")
+    df = spark.createDataFrame([(1, text, "xx"), (2, text, "xx"), (3, "short", "xx"), (4, "only this", "yy")], "doc_id bigint, text string, lang string")
+    learnt = learn_dictionaries(df)
+    assert len(learnt["xx"]) == DICTIONARY_BYTES and learnt["yy"] == b"only this"
+    assert all(learnt["xx"].count(word.encode()) > 5_000 for word in ("preamble", "middle", "é", "closing"))
+
+
 def test_odd_rows(spark):
     texts = [("en", "the house and the garden of the man"), ("de", "das Haus und der Garten des Mannes"), (None, "nada"), ("en", None)]
     df = spark.createDataFrame([(i, t, lang, 9) for i, (lang, t) in enumerate(texts * 5)], "doc_id bigint, text string, lang string, score int")
