@@ -91,6 +91,13 @@ def split_words(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray) ->
     return Words(data, np.repeat(np.arange(len(count)), count), start, end, count, first[:-1])
 
 
+def word_strings(words: Words, separators: np.ndarray) -> pa.Array:
+    """The words themselves, in order."""
+    ends = np.concatenate([[0], np.cumsum(words.end - words.start)]).astype(np.int64)
+    letters = words.data[~separators[words.data]]
+    return pa.LargeStringArray.from_buffers(len(words.row), pa.py_buffer(ends), pa.py_buffer(letters))
+
+
 def _prefix_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Running sums of byte values times growing powers, and the inverse powers that undo a start position."""
     global _powers
