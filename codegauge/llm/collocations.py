@@ -22,7 +22,7 @@ BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 #: Bits of the filter of frequent phrases (8 MB).  A filter that fills up lets more phrases through to be counted, never fewer.
 FILTER_BITS = 1 << 26
 #: Texts whose words a task holds at once, in bytes.
-SLICE = 2 << 20
+SLICE = 1 << 20
 #: Parts in which a language's phrases are ranked before its best ones meet.
 RANKED_PARTS = 8
 
