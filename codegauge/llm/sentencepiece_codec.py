@@ -25,7 +25,9 @@ from codegauge.llm.texts import mix, text_slices
 
 SPACE = "▁"
 #: Words whose codes a task remembers; bounds its memory.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
+#: Steps between pieces whose weight a task finds again at once, as a power of two.
+KNOWN_STEPS = 20
 #: Longer words are not remembered.
 LONGEST = 40
 #: Characters that the tables for many words at once cover.
@@ -116,8 +118,11 @@ class PieceTransducer(dict):
         for i, c in enumerate(common, 1):
             if ord(c) < len(self.classes):
                 self.classes[ord(c)] = i
-        nodes = {"": 0} | {b: i for i, b in enumerate(sorted(self.beginnings), 1)}
-        self.next = np.zeros((len(nodes), COMMON), np.int32)
+        # Whole pieces that begin no longer one come last; they share one empty row.
+        going_on = {b[:-1] for b in self.beginnings}
+        nodes = {"": 0} | {b: i for i, b in enumerate(sorted(self.beginnings, key=lambda b: (b not in going_on, b)), 1)}
+        self.last_row = len(going_on)
+        self.next = np.zeros((self.last_row + 1, COMMON), np.int32)
         self.emits = np.zeros(len(nodes), np.int32)
         for beginning, node in nodes.items():
             if beginning and ord(beginning[-1]) < len(self.classes) and (c := self.classes[ord(beginning[-1])]):
@@ -127,13 +132,13 @@ class PieceTransducer(dict):
         for piece, i in self.ids.items():
             self.names[i] = piece
         self.sizes = np.array([len(n or "") for n in self.names])
-        self.known_pairs = np.full(1 << 22, -1, np.int64)
-        self.known_free = np.zeros(1 << 22, bool)
+        self.known_pairs = np.full(1 << KNOWN_STEPS, -1, np.int64)
+        self.known_free = np.zeros(1 << KNOWN_STEPS, bool)
 
     def _free(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Which steps weigh zero; id 0 on the left is the start of a word."""
         pairs = left.astype(np.int64) * len(self.names) + right
-        slots = (mix(pairs.view(np.uint64)) >> np.uint64(42)).astype(np.int64)
+        slots = (mix(pairs.view(np.uint64)) >> np.uint64(64 - KNOWN_STEPS)).astype(np.int64)
         new = np.flatnonzero(self.known_pairs[slots] != pairs)
         free = self.known_free[slots]
         if len(new):
@@ -152,7 +157,7 @@ class PieceTransducer(dict):
         for start in range(size):
             rows, node = np.arange(len(words)), np.zeros(len(words), np.int32)
             for end in range(start + 1, size + 1):
-                node = self.next[node, classes[rows, end - 1]]
+                node = self.next[np.minimum(node, self.last_row), classes[rows, end - 1]]
                 rows, node = rows[node > 0], node[node > 0]
                 if not len(rows):
                     break
