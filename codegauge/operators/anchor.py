@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codegauge.functions.text import utf16_length
+from codegauge.operators.lines import line_width
 
 FILE = ["project_id", "path"]
 
 
 def line_lengths(lines: DataFrame) -> DataFrame:
-    """project_id, path, n (physical line count), widths (UTF-16 length per line)."""
+    """project_id, path, n (physical line count), widths (UTF-16 length per line).
+
+    ``lines`` hold the ``width`` of each line or its text.
+    """
     per_file = lines.groupBy(*FILE).agg(
-        F.sort_array(F.collect_list(F.struct("line", utf16_length(F.col("text")).alias("w")))).alias("ws"))
+        F.sort_array(F.collect_list(F.struct("line", line_width(lines).alias("w")))).alias("ws"))
     return per_file.select(*FILE, F.size("ws").alias("n"),
                            F.transform("ws", lambda x: x.w).alias("widths"))
 

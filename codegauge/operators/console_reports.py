@@ -14,17 +14,73 @@ from pyspark.sql import functions as F
 
 from codegauge.functions.numbers import checked_int
 from codegauge.functions.text import ctl_trim
-from codegauge.operators.report_lines import REPORT, report_lines
-
-_PLACE = r"(.*):([0-9]+):([0-9]+)"
-_WORD_IN_BRACKETS = r"\[([^\]\s]+)\]"
-# Lines that open a finding or a proof obligation, and the details below them.
-FINDING_HEADER = rf"(?i)^{_PLACE}:\s*(warning|error):(.*){_WORD_IN_BRACKETS}\s*$"
-OBLIGATION_HEADER = rf"^\s{{4}}{_PLACE}\s+{_WORD_IN_BRACKETS}\s+(\S+)\s*$"
-QUALITY = r"(?i)^\s*quality:([^()]+)\(([^()]+)\)\s*$"
+from codegauge.operators.report_lines import LINE_BREAK, REPORT, indent, is_number, report_lines, without_end_blanks
+
+# Labels of an obligation's details, by the column each one fills.
 OBLIGATION_DETAILS = {"method": "method", "why": "why", "evidence": "evidence", "imprecision": "imprecision",
                       "reason_code": "reason", "blocking_expression": "blocked at", "inline_path": "inline path"}
-OBLIGATION_DETAIL = rf"(?i)^\s{{6}}({'|'.join(OBLIGATION_DETAILS.values())}):(.*)$"
+
+
+def _place(parts: Column, at: Column) -> list[Column]:
+    """file, line and column, when part ``at`` (from 0) of a text split at its colons is the line number."""
+    return [F.array_join(F.slice(parts, 1, at), ":").alias("file"), checked_int(F.get(parts, at)).alias("line"),
+            checked_int(F.get(parts, at + 1)).alias("column")]
+
+
+def _bracketed(text: Column) -> Column:
+    """What stands between '[' and ']' around the whole of ``text``; NULL if that is empty or holds blanks or a ']'."""
+    inner = F.substring(text, F.lit(2), F.length(text) - 2)
+    return F.when(text.startswith("[") & text.endswith("]") & inner.rlike(r"^[^\]\s]+\z"), inner)
+
+
+def finding_header(text: Column) -> Column:
+    """file, line, column, level, message and rule_id of a line that opens a finding; NULL for other lines.
+
+    The rule in brackets comes off the end.  In the rest, cut at its colons,
+    the last two numbers before a level name the place.
+    """
+    body = without_end_blanks(text)
+    rule = _bracketed(F.concat(F.lit("["), F.substring_index(body, "[", -1)))
+    parts = F.split(F.substring(body, F.lit(1), F.length(body) - F.length(rule) - 2), ":", -1)
+    level = lambda i: F.lower(F.regexp_replace(F.get(parts, i + 2), r"^\s+", ""))
+    opens = lambda i: is_number(F.get(parts, i)) & is_number(F.get(parts, i + 1)) & level(i).isin("warning", "error")
+    # A place has a file before it, a level and a message after it.
+    at = F.when(F.size(parts) > 4, F.array_max(F.filter(F.sequence(F.lit(1), F.size(parts) - 4), opens)))
+    header = F.struct(*_place(parts, at), level(at).alias("level"),
+                      ctl_trim(F.array_join(F.slice(parts, at + 4, F.size(parts)), ":")).alias("message"), rule.alias("rule_id"))
+    return F.when(body.endswith("]") & body.contains("[") & rule.isNotNull() & at.isNotNull(), header)
+
+
+def obligation_header(text: Column) -> Column:
+    """file, line, column, kind and outcome of a line that opens a proof obligation; NULL for other lines.
+
+    Such a line is indented by four; its last word is the outcome, the word
+    before it the kind in brackets, and the rest ends in the place.
+    """
+    words = F.split(without_end_blanks(text), r"\s+", -1)
+    kind = _bracketed(F.try_element_at(words, F.lit(-2)))
+    parts = F.split(F.regexp_replace(F.substring(text, 5, 1 << 30), r"(?<!\s)\s++\S++\s++\S++\s*+\z", ""), ":", -1)
+    at = F.size(parts) - 2
+    header = F.struct(*_place(parts, at), kind.alias("kind"), F.element_at(words, -1).alias("outcome"))
+    return F.when((indent(text) == 4) & (F.size(words) > 3) & kind.isNotNull() & (at > 0)
+                  & is_number(F.get(parts, at)) & is_number(F.get(parts, at + 1)), header)
+
+
+def obligation_detail(text: Column) -> Column:
+    """label (lower case) and value of a line indented by six that starts with one of the known labels, else NULL."""
+    label = F.lower(F.substring(F.substring_index(text, ":", 1), 7, 1 << 30))
+    value = F.substring(text, F.length(label) + 8, F.length(text))
+    return F.when((indent(text) == 6) & text.contains(":") & label.isin(*OBLIGATION_DETAILS.values()),
+                  F.struct(label.alias("label"), F.regexp_replace(without_end_blanks(value), r"^\s+", "").alias("value")))
+
+
+def quality_of(text: Column) -> Column:
+    """name and severity of a line 'quality: name (severity)' in any case and at any indent, else NULL."""
+    label, rest = F.substring_index(text, ":", 1), F.substring(text, F.length(F.substring_index(text, ":", 1)) + 2, F.length(text))
+    parts = F.split(F.regexp_replace(rest, r"\)\s*\z", ""), r"\(", -1)
+    whole = (F.lower(F.regexp_replace(label, r"^\s+", "")) == "quality") & rest.rlike(r"\)\s*\z")
+    return F.when(whole & (F.size(parts) == 2) & ~F.exists(parts, lambda p: p.contains(")") | (p == "")),
+                  F.struct(ctl_trim(parts[0]).alias("name"), ctl_trim(F.get(parts, F.lit(1))).alias("severity")))
 
 
 def _declared(name: str, after: str = "") -> str:
@@ -49,14 +105,11 @@ OBLIGATION_COLUMNS = ["project_id", "report_id", "ordinal", "file", "line", "col
                       "inline_path"]
 
 
-def _single_line(pattern: str) -> str:
-    """A line pattern usable with (?m) over a whole log: whitespace may not cross lines."""
-    return "(?m)" + pattern.replace(r"\]\s]", r"\]\x00-\x20]").replace(r"\s", r"[ \t\x0B\f]")
-
-
 def has_console_entries(content: Column) -> Column:
-    """True when some line of ``content`` is a finding or obligation header."""
-    return content.rlike(_single_line(FINDING_HEADER)) | content.rlike(_single_line(OBLIGATION_HEADER))
+    """True when some line of ``content`` opens a finding or an obligation."""
+    # Only lines with a bracket are taken apart.
+    lines = F.filter(F.split(content, LINE_BREAK, -1), lambda line: line.contains("[") & line.contains("]"))
+    return F.exists(lines, lambda line: finding_header(line).isNotNull() | obligation_header(line).isNotNull())
 
 
 def _last(cond: Column, value: Column) -> Column:
@@ -71,17 +124,18 @@ def console_findings(reports: DataFrame) -> DataFrame:
     """One row per finding header of console reports, with the details of its block."""
     by_report = Window.partitionBy(*REPORT).orderBy("line_no")
     text = F.col("text")
-    header = text.rlike(FINDING_HEADER)
     lines = (report_lines(reports)
-             .withColumn("is_header", header)
-             .withColumn("block", F.sum(header.cast("int")).over(by_report))
-             .where(F.col("block") > 0))
+             .withColumn("h", finding_header(text))
+             .withColumn("is_header", F.col("h").isNotNull())
+             .withColumn("block", F.sum(F.col("is_header").cast("int")).over(by_report))
+             .where(F.col("block") > 0)
+             .withColumn("quality", quality_of(text)))
     detail = None
     for prefix in [*_DETAILS.values(), _SOURCE_MARK]:
         hit = text.startswith(prefix)
         detail = hit if detail is None else detail | hit
     is_marker = text.startswith(_SOURCE_MARK) & ~F.col("is_header")
-    is_quality = ~F.col("is_header") & ~detail & text.rlike(QUALITY)
+    is_quality = ~F.col("is_header") & ~detail & F.col("quality").isNotNull()
     is_other = ~F.col("is_header") & ~detail & ~is_quality
     block = Window.partitionBy(*REPORT, "block").orderBy("line_no")
     before = block.rowsBetween(Window.unboundedPreceding, -1)
@@ -101,19 +155,13 @@ def console_findings(reports: DataFrame) -> DataFrame:
                           & (F.col("other_before").isNull() | (F.col("other_before") <= F.col("anchor_before")))))
     carets = F.length(ctl_trim(text))
     caret_line = F.col("tested") & ctl_trim(text).rlike(r"\A\^+\z")
-    head = F.struct(F.regexp_extract(text, FINDING_HEADER, 1).alias("file"),
-                    checked_int(F.regexp_extract(text, FINDING_HEADER, 2)).alias("line"),
-                    checked_int(F.regexp_extract(text, FINDING_HEADER, 3)).alias("column"),
-                    F.lower(F.regexp_extract(text, FINDING_HEADER, 4)).alias("level"),
-                    ctl_trim(F.regexp_extract(text, FINDING_HEADER, 5)).alias("message"),
-                    F.regexp_extract(text, FINDING_HEADER, 6).alias("rule_id"))
-    aggs = [_last(F.col("is_header"), head).alias("h")]
+    aggs = [_last(F.col("is_header"), F.col("h")).alias("h")]
     for name, prefix in _DETAILS.items():
         aggs.append(_last(text.startswith(prefix) & ~F.col("is_header"),
                           ctl_trim(F.substring(text, len(prefix) + 1, 1 << 30))).alias(name))
     aggs += [
-        _last(F.col("is_quality"), ctl_trim(F.regexp_extract(text, QUALITY, 1))).alias("quality"),
-        _last(F.col("is_quality"), ctl_trim(F.regexp_extract(text, QUALITY, 2))).alias("quality_severity"),
+        _last(F.col("is_quality"), F.col("quality.name")).alias("quality"),
+        _last(F.col("is_quality"), F.col("quality.severity")).alias("quality_severity"),
         _last(F.col("line_no") == F.col("source_at"),
               F.regexp_replace(text, r"^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "")).alias("source"),
         _last(caret_line, carets).alias("span"),
@@ -133,21 +181,15 @@ def console_obligations(reports: DataFrame) -> DataFrame:
     """One row per proof-obligation header of console reports, with its detail lines."""
     by_report = Window.partitionBy(*REPORT).orderBy("line_no")
     text = F.col("text")
-    header = text.rlike(OBLIGATION_HEADER)
     lines = (report_lines(reports)
-             .withColumn("is_header", header)
-             .withColumn("block", F.sum(header.cast("int")).over(by_report))
-             .where(F.col("block") > 0))
-    name = F.lower(F.regexp_extract(text, OBLIGATION_DETAIL, 1))
-    value = ctl_trim(F.regexp_extract(text, OBLIGATION_DETAIL, 2))
-    is_detail = ~F.col("is_header") & text.rlike(OBLIGATION_DETAIL)
-    head = F.struct(F.regexp_extract(text, OBLIGATION_HEADER, 1).alias("file"),
-                    checked_int(F.regexp_extract(text, OBLIGATION_HEADER, 2)).alias("line"),
-                    checked_int(F.regexp_extract(text, OBLIGATION_HEADER, 3)).alias("column"),
-                    F.regexp_extract(text, OBLIGATION_HEADER, 4).alias("kind"),
-                    F.regexp_extract(text, OBLIGATION_HEADER, 5).alias("outcome"))
-    aggs = [_last(F.col("is_header"), head).alias("h")]
-    aggs += [_last(is_detail & (name == key), value).alias(col) for col, key in OBLIGATION_DETAILS.items()]
+             .withColumn("h", obligation_header(text))
+             .withColumn("is_header", F.col("h").isNotNull())
+             .withColumn("block", F.sum(F.col("is_header").cast("int")).over(by_report))
+             .where(F.col("block") > 0)
+             .withColumn("detail", obligation_detail(text)))
+    aggs = [_last(F.col("is_header"), F.col("h")).alias("h")]
+    aggs += [_last(~F.col("is_header") & (F.col("detail.label") == key), F.col("detail.value")).alias(col)
+             for col, key in OBLIGATION_DETAILS.items()]
     per_block = lines.groupBy(*REPORT, "block").agg(*aggs)
     return per_block.select(
         *REPORT, (F.col("block") - 1).cast("int").alias("ordinal"), "h.file", "h.line", "h.column",

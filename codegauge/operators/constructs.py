@@ -12,9 +12,10 @@ file with windows ordered by position:
   which a running sum cannot give (a package's ``end`` may have no ``begin``),
   so a stack is folded over each file's block keywords with ``aggregate``.
 
-Every window is partitioned by file; files arrive hash-partitioned by
-(project_id, path), so these windows add sorts but no shuffle.  Invalid Ada
-never raises: every rule degrades to a best effort.
+Every window is partitioned by file, with comments and whole lines apart from
+the code; files arrive hash-partitioned by (project_id, path), so these windows
+add sorts but no shuffle.  Invalid Ada never raises: every rule degrades to a
+best effort.
 """
 
 from __future__ import annotations
@@ -23,16 +24,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from codegauge.operators.tokens import RESERVED_WORDS
-from codegauge.session import materialize
+from codegauge.session import store_rows
 
 FILE = ["project_id", "path"]
+# Comments and lines pass through beside the code, in window partitions of their own.
+CODE = [*FILE, "is_code"]
 CONSTRUCT_COLUMNS = ["project_id", "path", "kind", "name", "line", "start_offset",
                      "end_line", "end_offset", "has_others", "has_null"]
 
 
-
 def _forward():
-    return Window.partitionBy(*FILE).orderBy("line", "start_offset")
+    return Window.partitionBy(*CODE).orderBy("line", "start_offset")
 
 
 def _before():
@@ -45,7 +47,7 @@ def _upto():
 
 def _after():
     """Reversed order: the rows "before" a token here are the tokens after it."""
-    return (Window.partitionBy(*FILE).orderBy(F.desc("line"), F.desc("start_offset"))
+    return (Window.partitionBy(*CODE).orderBy(F.desc("line"), F.desc("start_offset"))
             .rowsBetween(Window.unboundedPreceding, -1))
 
 
@@ -58,16 +60,15 @@ def _last(cond: Column, value: Column, window) -> Column:
     return F.last(F.when(cond, value), ignorenulls=True).over(window)
 
 
-def code_stream(tokens: DataFrame) -> DataFrame:
-    """Non-comment tokens with index, bracket depth and neighbour context.
+def code_stream(elements: DataFrame) -> DataFrame:
+    """Code tokens with index, bracket depth and neighbour context, among the other elements.
 
     ``t`` is the lower-cased word, the delimiter text, or '<kind>' for literals.
     """
     t = (F.when(F.col("kind") == "word", F.lower("text"))
          .when(F.col("kind") == "delimiter", F.col("text"))
          .otherwise(F.concat(F.lit("<"), F.col("kind"), F.lit(">"))))
-    code = tokens.where(F.col("kind") != "comment").select(
-        *FILE, "line", "start_offset", "end_offset", "kind", "text", t.alias("t"))
+    code = elements.withColumns({"t": t, "is_code": ~F.col("kind").isin("comment", "line")})
     opens = F.col("t").isin("(", "[").cast("int")
     closes = F.col("t").isin(")", "]").cast("int")
     record_delta = (F.when((F.col("t") == "record") & ~F.coalesce(F.col("prev_t").isin("end", "null"), F.lit(False)), 1)
@@ -264,20 +265,16 @@ def _prefix_start(c: DataFrame) -> Column:
     return pdepth, chain
 
 
-def source_constructs(tokens: DataFrame) -> DataFrame:
-    """project_id, path, kind, name, line, start_offset, end_line, end_offset, has_others, has_null.
+def mark_constructs(elements: DataFrame) -> DataFrame:
+    """``elements`` with starts_line, construct and event.
 
-    kinds: if, elsif, case, for, while, bool_op, handler, null_stmt, subp_body,
-    goto, pragma, use_package, attribute.  Positions start at the construct's
-    first token; the end is that of its last token, on that token's own line.
-
-    One pass over the code tokens yields both the construct rows and the
-    block events of the stack fold; that small table is stored once, and the
-    handler alternatives are folded from it.
+    ``starts_line`` holds for the first code token of a line.  ``construct`` is
+    the kind, name and extent of the construct that a token stands for, and
+    ``event`` what it does to the block stack; both are NULL for other tokens.
     """
-    c = _flags(_with_context(code_stream(tokens)))
+    c = _flags(_with_context(code_stream(elements)))
     pdepth, chain = _prefix_start(c)
-    by_depth = Window.partitionBy(*FILE, "pdepth").orderBy("idx")
+    by_depth = Window.partitionBy(*CODE, "pdepth").orderBy("idx")
     c = (c.withColumns({"pdepth": pdepth, "chain": chain})
          .withColumn("run_start", F.col("chain") & ~F.coalesce(F.lag("chain").over(by_depth), F.lit(False)))
          .withColumn("prefix", F.last(F.when(F.col("run_start"), F.struct("line", "start_offset")), True)
@@ -292,8 +289,7 @@ def source_constructs(tokens: DataFrame) -> DataFrame:
         kind = F.when(F.col(flag), F.lit(name)).otherwise(kind)
     k = F.col("kind_")
     ends_at_semi = k.isin("null_stmt", "goto", "pragma", "use_package")
-    name = (F.when(k == "pragma", F.col("next_t")).when(k == "attribute", F.col("next_t"))
-            .otherwise(F.col("t")))
+    name = F.when(k.isin("pragma", "attribute"), F.col("next_t")).otherwise(F.col("t"))
     line = F.when(k == "attribute", F.col("prefix.line")).otherwise(F.col("line"))
     start = F.when(k == "attribute", F.col("prefix.start_offset")).otherwise(F.col("start_offset"))
     end_line = (F.when(k == "attribute", F.col("next_line"))
@@ -303,16 +299,38 @@ def source_constructs(tokens: DataFrame) -> DataFrame:
     op, frame = _block_op(c)
     payload = F.struct("line", "start_offset", "end_offset", "prev_line", "prev_end",
                        (F.col("next_choice_stop") == "others").alias("has_others"))
-    rows = (c.withColumns({"kind_": kind, "op": op, "frame": frame})
-            .where(F.col("kind_").isNotNull() | F.col("op").isNotNull())
-            .select(*FILE, F.col("idx").cast("int").alias("idx"), F.col("kind_").alias("kind"),
-                    name.alias("name"), line.cast("int").alias("line"), start.cast("int").alias("start_offset"),
-                    end_line.cast("int").alias("end_line"), end.cast("int").alias("end_offset"),
-                    "op", "frame", payload.alias("p")))
-    rows = materialize(rows)
-    none_b = F.lit(None).cast("boolean")
-    simple = rows.where(F.col("kind").isNotNull()).select(
-        *FILE, "kind", "name", "line", "start_offset", "end_line", "end_offset",
-        none_b.alias("has_others"), none_b.alias("has_null"))
-    handlers = _handlers(rows.where(F.col("op").isNotNull()).select(*FILE, "idx", "op", "frame", "p"))
-    return simple.unionByName(handlers).select(*CONSTRUCT_COLUMNS)
+    construct = F.struct(k.alias("kind"), name.alias("name"), line.cast("int").alias("line"), start.cast("int").alias("start_offset"),
+                         end_line.cast("int").alias("end_line"), end.cast("int").alias("end_offset"))
+    event = F.struct(F.col("idx").cast("int").alias("idx"), "op", "frame", payload.alias("p"))
+    return c.withColumns({"kind_": kind, "op": op, "frame": frame}).select(
+        *elements.columns,
+        (F.col("is_code") & ~F.coalesce(F.col("prev_line") == F.col("line"), F.lit(False))).alias("starts_line"),
+        F.when(k.isNotNull(), construct).alias("construct"), F.when(F.col("op").isNotNull(), event).alias("event"))
+
+
+def handlers_of(marked: DataFrame) -> DataFrame:
+    """The exception handlers among marked elements, folded from their block events."""
+    events = marked.where(F.col("event.op").isNotNull()).select(*FILE, "event.*")
+    return _handlers(events).select(*CONSTRUCT_COLUMNS)
+
+
+def constructs_of(marked: DataFrame, handlers: DataFrame) -> DataFrame:
+    """All constructs of marked elements and their ``handlers``."""
+    unknown = F.lit(None).cast("boolean")
+    simple = marked.where(F.col("construct.kind").isNotNull()).select(
+        *FILE, "construct.*", unknown.alias("has_others"), unknown.alias("has_null"))
+    return simple.select(*CONSTRUCT_COLUMNS).unionByName(handlers)
+
+
+def source_constructs(tokens: DataFrame) -> DataFrame:
+    """project_id, path, kind, name, line, start_offset, end_line, end_offset, has_others, has_null.
+
+    kinds: if, elsif, case, for, while, bool_op, handler, null_stmt, subp_body,
+    goto, pragma, use_package, attribute.  Positions start at the construct's
+    first token; the end is that of its last token, on that token's own line.
+
+    One pass over the tokens yields both the constructs and the block events;
+    that table is stored once, and the handlers are folded from it.
+    """
+    marked = store_rows(mark_constructs(tokens).drop("text"))
+    return constructs_of(marked, handlers_of(marked))

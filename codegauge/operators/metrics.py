@@ -1,8 +1,7 @@
 """Per-file metrics: size, comments, null statements, subprogram bodies, complexity.
 
-All aggregations group by file.  Inputs arrive hash-partitioned by
-(project_id, path), so the aggregations and the joins back to the file list
-run without another shuffle.
+Every file has at least one line, so one aggregation over the marked elements of
+all files gives a row for each of them.
 """
 
 from __future__ import annotations
@@ -11,50 +10,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FILE = ["project_id", "path"]
-DECISION_KINDS = ["if", "elsif", "case", "for", "while", "bool_op", "handler"]
-
-
-def _per_file(sources: DataFrame, stats: DataFrame, defaults: dict) -> DataFrame:
-    """Left-join per-file stats onto every file, filling files without stats."""
-    joined = sources.select(*FILE).join(stats, FILE, "left")
-    return joined.select(*FILE, *[F.coalesce(F.col(c), F.lit(v)).cast("int").alias(c)
-                                  for c, v in defaults.items()])
-
-
-def file_line_metrics(sources: DataFrame, tokens: DataFrame) -> DataFrame:
-    """lines (last line holding any token), ncloc and comment_lines per file."""
-    per_line = (tokens.groupBy(*FILE, "line")
-                .agg(F.bool_or(F.col("kind") != "comment").alias("code"),
-                     F.bool_or(F.col("kind") == "comment").alias("comment")))
-    per_file = per_line.groupBy(*FILE).agg(
-        F.max("line").alias("lines"),
-        F.count_if("code").alias("ncloc"),
-        F.count_if("comment").alias("comment_lines"))
-    return _per_file(sources, per_file, {"lines": 0, "ncloc": 0, "comment_lines": 0})
-
-
-def _construct_counts(constructs: DataFrame) -> DataFrame:
+# Decision points beside exception handlers, which are counted on their own.
+DECISION_KINDS = ["if", "elsif", "case", "for", "while", "bool_op"]
+
+LINE_METRICS = ["lines", "ncloc", "comment_lines"]
+STRUCTURE_METRICS = ["statements", "functions"]
+FILE_METRICS = [*LINE_METRICS, *STRUCTURE_METRICS, "complexity"]
+
+
+def file_metrics(marked: DataFrame, handlers: DataFrame) -> DataFrame:
+    """One row per file: its metrics, and first_code_line, 1 without code.
+
+    lines is the last line that holds a token; statements counts null
+    statements, functions subprogram bodies; complexity is 1 and the number of
+    decision points.
+    """
+    kind, construct = F.col("kind"), F.col("construct.kind")
+    is_code = ~kind.isin("comment", "line")
+    counts = marked.groupBy(*FILE).agg(
+        F.coalesce(F.max(F.when(kind != "line", F.col("line"))), F.lit(0)).alias("lines"),
+        F.count_if("starts_line").alias("ncloc"),
+        F.count_if(kind == "comment").alias("comment_lines"),
+        F.count_if(construct == "null_stmt").alias("statements"),
+        F.count_if(construct == "subp_body").alias("functions"),
+        F.count_if(construct.isin(*DECISION_KINDS)).alias("decisions"),
+        F.coalesce(F.min(F.when(is_code, F.col("line"))), F.lit(1)).alias("first_code_line"))
+    handled = handlers.groupBy(*FILE).agg(F.count("*").alias("handlers"))
+    complexity = F.col("decisions") + F.coalesce("handlers", F.lit(0)) + 1
+    return counts.join(handled, FILE, "left").withColumn("complexity", complexity).select(
+        *FILE, *[F.col(c).cast("int").alias(c) for c in [*FILE_METRICS, "first_code_line"]])
+
+
+def file_line_metrics(elements: DataFrame) -> DataFrame:
+    """lines, ncloc and comment_lines per file, from elements that need no construct marks."""
     kind = F.col("kind")
-    return constructs.groupBy(*FILE).agg(
-        F.count_if(kind == "null_stmt").alias("statements"),
-        F.count_if(kind == "subp_body").alias("functions"),
-        (F.count_if(kind.isin(*DECISION_KINDS)) + 1).alias("complexity"))
-
-
-def file_structure_metrics(sources: DataFrame, constructs: DataFrame) -> DataFrame:
-    """statements (null statements only) and functions (subprogram bodies) per file."""
-    return _per_file(sources, _construct_counts(constructs), {"statements": 0, "functions": 0})
-
-
-def file_complexity(sources: DataFrame, constructs: DataFrame) -> DataFrame:
-    """1 + decision points per file; files without any give 1."""
-    return _per_file(sources, _construct_counts(constructs), {"complexity": 1})
-
-
-def file_metrics(sources: DataFrame, tokens: DataFrame, constructs: DataFrame) -> DataFrame:
-    """The published per-file metrics table (one row per main file)."""
-    lines = file_line_metrics(sources, tokens)
-    structure = _per_file(sources, _construct_counts(constructs),
-                          {"statements": 0, "functions": 0, "complexity": 1})
-    return lines.join(structure, FILE).select(
-        *FILE, "lines", "ncloc", "comment_lines", "statements", "functions", "complexity")
+    per_line = elements.groupBy(*FILE, "line").agg(F.bool_or(~kind.isin("comment", "line")).alias("code"),
+                                                   F.bool_or(kind == "comment").alias("comment"))
+    return per_line.groupBy(*FILE).agg(
+        F.coalesce(F.max(F.when(F.col("code") | F.col("comment"), F.col("line"))), F.lit(0)).cast("int").alias("lines"),
+        F.count_if("code").cast("int").alias("ncloc"), F.count_if("comment").cast("int").alias("comment_lines"))

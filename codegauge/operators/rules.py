@@ -1,20 +1,21 @@
-"""Rule profiles and the line-based built-in rules (ADA001-ADA003).
+"""Rule profiles and the built-in rules (ADA001-ADA011).
 
 ``effective_rules`` resolves which catalog rules apply to each project and the
-limit each one uses.  The line rules return violation rows of the shape
-project_id, path, rule_id, line, start_offset, end_offset (UTF-16 units).
+limit each one uses.  Each rule is stated once, as what it finds in one row: a
+line, a token, a construct or a file.  ``violations`` tries any number of rules
+on the same rows in one pass and returns project_id, path, rule_id, line,
+start_offset, end_offset (UTF-16 units).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codegauge.functions.numbers import checked_int
 from codegauge.functions.text import utf16_length
-from codegauge.joins import bounded_broadcast, broadcast_part
-
-VIOLATION_COLUMNS = ["project_id", "path", "rule_id", "line", "start_offset", "end_offset"]
+from codegauge.joins import bounded_broadcast
+from codegauge.operators.lines import measured_lines
 
 LONG_LINE = "ADA001"
 TAB = "ADA002"
@@ -85,114 +86,74 @@ def edited_catalog(catalog: DataFrame, edits: DataFrame) -> DataFrame:
             .select(*catalog.columns, "catalog_version"))
 
 
-def rule_scope(active: DataFrame, rule_id: str) -> DataFrame:
-    """Projects where ``rule_id`` is active, with its limit (size-checked broadcast)."""
-    # ``active`` holds at most one row per project and rule; measuring it once
-    # bounds every rule's part of it.
-    return broadcast_part(active.where(F.col("rule_id") == rule_id).select("project_id", "maximum"), active)
-
-
-def _violations(df: DataFrame, rule_id: str) -> DataFrame:
-    return df.select("project_id", "path", F.lit(rule_id).alias("rule_id"),
-                     F.col("line").cast("int").alias("line"),
-                     F.col("start_offset").cast("int").alias("start_offset"),
-                     F.col("end_offset").cast("int").alias("end_offset"))
-
-
-def long_line_violations(lines: DataFrame, active: DataFrame) -> DataFrame:
-    """ADA001: lines longer than the project's limit, spanning the excess part."""
-    scope = rule_scope(active, LONG_LINE)
-    # A line of n code points has between n and 2n UTF-16 units, so lines with
-    # 2n <= the smallest limit in force can be skipped before measuring.
-    smallest = scope.select(F.min("maximum")).scalar()
-    candidates = lines.where(F.length("text") * 2 > smallest)
-    measured = (candidates.join(scope, "project_id")
-                .withColumn("width", utf16_length(F.col("text")))
-                .where(F.col("width") > F.col("maximum")))
-    return _violations(measured.select("project_id", "path", "line",
-                                       F.col("maximum").alias("start_offset"),
-                                       F.col("width").alias("end_offset")), LONG_LINE)
-
-
-def tab_violations(lines: DataFrame, active: DataFrame) -> DataFrame:
-    """ADA002: one issue per line holding a tab, at the first tab."""
-    tabbed = lines.where(F.instr("text", "\t") > 0)
-    start = utf16_length(F.substring_index(F.col("text"), "\t", 1))
-    located = tabbed.join(rule_scope(active, TAB), "project_id", "left_semi").select(
-        "project_id", "path", "line", start.alias("start_offset"), (start + 1).alias("end_offset"))
-    return _violations(located, TAB)
-
-
-def trailing_whitespace_violations(lines: DataFrame, active: DataFrame) -> DataFrame:
-    """ADA003: lines ending in spaces or tabs, spanning the trailing run."""
-    trailing = lines.where(F.col("text").rlike(r"[ \t]\z"))
-    located = trailing.join(rule_scope(active, TRAILING_WHITESPACE), "project_id", "left_semi").select(
-        "project_id", "path", "line",
-        utf16_length(F.regexp_replace("text", r"(?<![ \t])[ \t]++\z", "")).alias("start_offset"),
-        utf16_length(F.col("text")).alias("end_offset"))
-    return _violations(located, TRAILING_WHITESPACE)
-
-
-def todo_comment_violations(tokens: DataFrame, active: DataFrame) -> DataFrame:
-    """ADA004: the first whole-word TODO or FIXME (any case) of each comment."""
-    marker = r"(?is)^(.*?)(?<![A-Za-z0-9_])(todo|fixme)(?![A-Za-z0-9_])"
-    comments = tokens.where((F.col("kind") == "comment") & F.col("text").rlike(marker))
-    start = F.col("start_offset") + utf16_length(F.regexp_extract("text", marker, 1))
-    located = comments.join(rule_scope(active, TODO_COMMENT), "project_id", "left_semi").select(
-        "project_id", "path", "line", start.alias("start_offset"),
-        (start + F.length(F.regexp_extract("text", marker, 2))).alias("end_offset"))
-    return _violations(located, TODO_COMMENT)
-
-
-def _construct_violations(constructs: DataFrame, active: DataFrame, rule_id: str, cond) -> DataFrame:
-    found = constructs.where(cond).join(rule_scope(active, rule_id), "project_id", "left_semi")
-    return _violations(found, rule_id)
-
-
-def goto_violations(constructs: DataFrame, active: DataFrame) -> DataFrame:
-    """ADA005: every goto statement, through its ';'."""
-    return _construct_violations(constructs, active, GOTO, F.col("kind") == "goto")
-
-
-def suppress_pragma_violations(constructs: DataFrame, active: DataFrame) -> DataFrame:
-    """ADA006: pragmas named exactly Suppress (any case)."""
-    return _construct_violations(constructs, active, SUPPRESS_PRAGMA,
-                                 (F.col("kind") == "pragma") & (F.col("name") == "suppress"))
+def _found(rule_id: str, when: Column, line="line", start="start_offset", end="end_offset", measured=None) -> Column:
+    """What ``rule_id`` finds in a row, NULL if nothing.
 
-
-def swallowed_exception_violations(constructs: DataFrame, active: DataFrame) -> DataFrame:
-    """ADA007: handlers choosing ``others`` whose own statements hold a null statement."""
-    return _construct_violations(constructs, active, SWALLOWED_EXCEPTION,
-                                 (F.col("kind") == "handler") & F.col("has_others") & F.col("has_null"))
-
-
-def package_use_violations(constructs: DataFrame, active: DataFrame) -> DataFrame:
-    """ADA008: package use clauses, one per clause."""
-    return _construct_violations(constructs, active, PACKAGE_USE, F.col("kind") == "use_package")
-
-
-def address_attribute_violations(constructs: DataFrame, active: DataFrame) -> DataFrame:
-    """ADA011: 'Address attribute references, from the prefix name to the attribute."""
-    return _construct_violations(constructs, active, ADDRESS_ATTRIBUTE,
-                                 (F.col("kind") == "attribute") & (F.col("name") == "address"))
+    A rule with a limit also gives what it ``measured``.  A NULL line then
+    stands for the line after the limit, a NULL start for the limit.
+    """
+    number = lambda x: (F.col(x) if isinstance(x, str) else F.lit(x)).cast("int")
+    return F.when(when, F.struct(F.lit(rule_id).alias("rule_id"), number(line).alias("line"), number(start).alias("start_offset"),
+                                 number(end).alias("end_offset"), number(measured).alias("measured")))
 
 
-def long_file_violations(line_metrics: DataFrame, active: DataFrame) -> DataFrame:
-    """ADA009: files whose last code or comment line lies beyond the limit."""
-    found = (line_metrics.join(rule_scope(active, LONG_FILE), "project_id")
-             .where(F.col("lines") > F.col("maximum"))
-             .select("project_id", "path", (F.col("maximum") + 1).alias("line"),
-                     F.lit(0).alias("start_offset"), F.lit(1).alias("end_offset")))
-    return _violations(found, LONG_FILE)
+def line_rules() -> dict[str, Column]:
+    """Rules on a line's width, first tab and trailing blanks."""
+    return {
+        # Lines within the smallest limit in force are out before any project's own limit is looked up.
+        LONG_LINE: _found(LONG_LINE, F.col("width") > F.col("least_limit"), start=None, end="width", measured="width"),
+        TAB: _found(TAB, F.col("tab_at").isNotNull(), start="tab_at", end=F.col("tab_at") + 1),
+        TRAILING_WHITESPACE: _found(TRAILING_WHITESPACE, F.col("tail_at").isNotNull(), start="tail_at", end="width"),
+    }
 
 
-def complex_file_violations(complexity: DataFrame, tokens: DataFrame, active: DataFrame) -> DataFrame:
-    """ADA010: files more complex than the limit, reported at their first code line."""
-    over = (complexity.join(rule_scope(active, COMPLEX_FILE), "project_id")
-            .where(F.col("complexity") > F.col("maximum")))
-    first_code = (tokens.where(F.col("kind") != "comment")
-                  .groupBy("project_id", "path").agg(F.min("line").alias("first_line")))
-    found = over.join(first_code, ["project_id", "path"], "left").select(
-        "project_id", "path", F.coalesce("first_line", F.lit(1)).alias("line"),
-        F.lit(0).alias("start_offset"), F.lit(1).alias("end_offset"))
-    return _violations(found, COMPLEX_FILE)
+def comment_rules() -> dict[str, Column]:
+    """The first whole-word TODO or FIXME (any case) of a comment."""
+    marker = r"(?is)^(.*?)(?<![A-Za-z0-9_])(todo|fixme)(?![A-Za-z0-9_])"
+    start = F.col("start_offset") + utf16_length(F.regexp_extract("text", marker, 1))
+    end = start + F.length(F.regexp_extract("text", marker, 2))
+    return {TODO_COMMENT: _found(TODO_COMMENT, (F.col("kind") == "comment") & F.col("text").rlike(marker), start=start, end=end)}
+
+
+def construct_rules(construct: str = "") -> dict[str, Column]:
+    """Rules on constructs, whose fields are columns or those of the struct named ``construct``."""
+    at = f"{construct}." if construct else ""
+    kind, name = F.col(f"{at}kind"), F.col(f"{at}name")
+    found = lambda rule_id, when: _found(rule_id, when, f"{at}line", f"{at}start_offset", f"{at}end_offset")
+    return {
+        GOTO: found(GOTO, kind == "goto"),
+        SUPPRESS_PRAGMA: found(SUPPRESS_PRAGMA, (kind == "pragma") & (name == "suppress")),
+        PACKAGE_USE: found(PACKAGE_USE, kind == "use_package"),
+        ADDRESS_ATTRIBUTE: found(ADDRESS_ATTRIBUTE, (kind == "attribute") & (name == "address")),
+    }
+
+
+def handler_rules() -> dict[str, Column]:
+    """Handlers choosing ``others`` whose own statements hold a null statement."""
+    return {SWALLOWED_EXCEPTION: _found(SWALLOWED_EXCEPTION, (F.col("kind") == "handler") & F.col("has_others") & F.col("has_null"))}
+
+
+def file_rules() -> dict[str, Column]:
+    """Files whose last code or comment line, or whose complexity, lies beyond the limit; the latter at the first line of code."""
+    return {LONG_FILE: _found(LONG_FILE, F.lit(True), line=None, start=0, end=1, measured="lines"),
+            COMPLEX_FILE: _found(COMPLEX_FILE, F.lit(True), line="first_code_line", start=0, end=1, measured="complexity")}
+
+
+def violations(rows: DataFrame, active: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    """What ``rules`` find in ``rows``, in one pass, where a rule is active and beyond its limit."""
+    if LONG_LINE in rules:
+        least = active.where(F.col("rule_id") == LONG_LINE).select(F.min("maximum")).scalar()
+        rows = rows.withColumn("least_limit", least)
+    found = rows.select("project_id", "path", F.explode(F.array_compact(F.array(*rules.values()))).alias("v"))
+    limit = F.col("maximum")
+    return (found.select("project_id", "path", "v.*")
+            .join(bounded_broadcast(active.select("project_id", "rule_id", "maximum")), ["project_id", "rule_id"])
+            .where(F.col("measured").isNull() | (F.col("measured") > limit))
+            .select("project_id", "path", "rule_id", F.coalesce("line", limit + 1).alias("line"),
+                    F.coalesce("start_offset", limit).alias("start_offset"), "end_offset"))
+
+
+def line_violations(lines: DataFrame, active: DataFrame, *rule_ids: str) -> DataFrame:
+    """ADA001 to ADA003, or those of ``rule_ids``, on lines with their text."""
+    rules = line_rules()
+    return violations(measured_lines(lines), active, {r: rules[r] for r in rule_ids or rules})

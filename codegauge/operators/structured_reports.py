@@ -9,27 +9,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from codegauge.functions.jsonv import vget, vitems, vnumber, vnumber_overflows, vtext, vtrue
+from codegauge.functions.jsonv import vget, vitems, vnumber, vnumber_overflows, vtext, vtrue, vtype
 from codegauge.operators.report_lines import REPORT
 
 
-
 def _fields(names: str) -> str:
     return f"struct<{', '.join(f'{n} variant' for n in names.split())}>"
 
 
 JSON_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
-JSON_ROOT = ("struct<filesScanned variant, newViolations variant, proofSummary variant, "
-             "analysisConfiguration variant, findings array<string>, proofObligations array<string>>")
-SARIF_ROOT = "struct<runs array<string>>"
+JSON_ROOT = "struct<filesScanned variant, newViolations variant, proofSummary variant, analysisConfiguration variant>"
+# A string at the start of a list or after a comma that may itself read as an object.
+QUOTED_OBJECT = r'[\[,]\s*"\s*[{\\]'
 # Lists are read as the text of each element: one odd element then costs no other, and no size limit holds for a list.
 FINDING = _fields("file line column ruleId message explanation evidence quality severity baseline")
 OBLIGATION = _fields("file line column kind status method explanation imprecisionSource abstractState reasonCode "
                      "blockingExpression inlinePath")
 RESULT = _fields("baselineState locations level ruleId message properties")
 RULE = _fields("id shortDescription help")
-RUN = ("struct<tool struct<driver struct<rules array<string>>>, results array<string>, "
-       "properties struct<proofObligations array<string>>>")
 
 JSON_FINDING_COLUMNS = ["project_id", "report_id", "ordinal", "file", "line", "column", "rule_id",
                         "message", "explanation", "evidence", "quality", "quality_severity", "baseline"]
@@ -52,6 +49,28 @@ def json_object_keys(content: Column) -> Column:
     return F.when(starts & parsed.isNotNull(), F.map_keys(parsed))
 
 
+def _elements(text: Column, path: str) -> Column:
+    """The texts of the elements of the list at ``path`` ('a.b'); NULL for an element that is a string.
+
+    The text of a string element has lost its quotes, so ``"{}"`` would read as
+    an object.  Where such a string may occur, the list is read once more with
+    the type of each element.
+    """
+    def read(element: str) -> Column:
+        schema = f"array<{element}>"
+        for name in reversed(path.split(".")):
+            schema = f"struct<{name} {schema}>"
+        out = F.from_json(text, schema, JSON_OPTIONS)
+        for name in path.split("."):
+            out = out[name]
+        return out
+
+    texts = read("string")
+    typed = F.when(text.rlike(QUOTED_OBJECT), read("variant"))
+    return F.when(typed.isNull(), texts).otherwise(
+        F.zip_with(texts, typed, lambda element, value: F.when(vtype(value) != "STRING", element)))
+
+
 def _exploded(rows: DataFrame, items: Column, fields: str) -> DataFrame:
     """One row per element, with its 0-based ``ordinal``; of a repeated key the last value counts."""
     texts = rows.select(*REPORT, F.posexplode(items).alias("ordinal", "text"))
@@ -64,7 +83,7 @@ def _json_root(reports: DataFrame) -> DataFrame:
 
 def json_report_findings(reports: DataFrame) -> DataFrame:
     """One row per element of ``findings`` of JSON reports (baselined rows kept)."""
-    rows = _exploded(_json_root(reports), F.col("root.findings"), FINDING)
+    rows = _exploded(reports, _elements(F.col("content"), "findings"), FINDING)
     e = F.col("e")
     return rows.select(
         *REPORT, F.col("ordinal").cast("int").alias("ordinal"), vtext(e, "file").alias("file"),
@@ -77,7 +96,7 @@ def json_report_findings(reports: DataFrame) -> DataFrame:
 
 def json_report_obligations(reports: DataFrame) -> DataFrame:
     """One row per element of ``proofObligations`` of JSON reports (every outcome)."""
-    rows = _exploded(_json_root(reports), F.col("root.proofObligations"), OBLIGATION)
+    rows = _exploded(reports, _elements(F.col("content"), "proofObligations"), OBLIGATION)
     e = F.col("e")
     return rows.select(
         *REPORT, F.col("ordinal").cast("int").alias("ordinal"), vtext(e, "file").alias("file"),
@@ -107,15 +126,14 @@ def json_declared_counts(reports: DataFrame) -> DataFrame:
 
 
 def _first_run(reports: DataFrame) -> DataFrame:
-    root = reports.select(*REPORT, F.from_json("content", SARIF_ROOT, JSON_OPTIONS).alias("root"))
-    runs = F.col("root.runs")
-    has_run = F.coalesce(F.size(runs) > 0, F.lit(False))
-    return root.select(*REPORT, F.when(has_run, F.from_json(F.get(runs, F.lit(0)), RUN, JSON_OPTIONS)).alias("run"), has_run.alias("has_run"))
+    """The text of each report's first run, and whether it has one."""
+    runs = _elements(F.col("content"), "runs")
+    return reports.select(*REPORT, F.get(runs, F.lit(0)).alias("run"), F.coalesce(F.size(runs) > 0, F.lit(False)).alias("has_run"))
 
 
 def sarif_rule_descriptions(reports: DataFrame) -> DataFrame:
     """One row per distinct rule id of the first run's catalog; the last duplicate wins."""
-    rules = _exploded(_first_run(reports), F.col("run.tool.driver.rules"), RULE)
+    rules = _exploded(_first_run(reports), _elements(F.col("run"), "tool.driver.rules"), RULE)
     r = F.col("e")
     entries = rules.select(*REPORT, F.col("ordinal").alias("i"), vtext(r, "id").alias("rule_id"),
                            vtext(vget(r, "$.shortDescription"), "text").alias("description"),
@@ -132,7 +150,7 @@ def percent_decode(uri: Column) -> Column:
 
 def sarif_report_findings(reports: DataFrame) -> DataFrame:
     """Results of the first run, without 'unchanged' (baselined) and location-less results."""
-    results = _exploded(_first_run(reports), F.col("run.results"), RESULT)
+    results = _exploded(_first_run(reports), _elements(F.col("run"), "results"), RESULT)
     e = F.col("e")
     locations = vitems(vget(e, "$.locations"))
     kept = results.where((F.lower(vtext(e, "baselineState")) != "unchanged") & (F.size(locations) > 0))
@@ -159,7 +177,7 @@ def sarif_report_findings(reports: DataFrame) -> DataFrame:
 def sarif_baselined_counts(reports: DataFrame) -> DataFrame:
     """Per report: results of the first run marked 'unchanged' (with or without location)."""
     state = F.from_json("text", _fields("baselineState"), JSON_OPTIONS)
-    results = _first_run(reports).select(*REPORT, F.explode_outer("run.results").alias("text")).select(
+    results = _first_run(reports).select(*REPORT, F.explode_outer(_elements(F.col("run"), "results")).alias("text")).select(
         *REPORT, F.to_variant_object(state).alias("e"))
     return results.groupBy(*REPORT).agg(
         F.count_if(F.lower(vtext(F.col("e"), "baselineState")) == "unchanged").alias("baselined"))
@@ -167,7 +185,7 @@ def sarif_baselined_counts(reports: DataFrame) -> DataFrame:
 
 def sarif_report_obligations(reports: DataFrame) -> DataFrame:
     """Proof obligations of the first run's properties; they carry no location."""
-    rows = _exploded(_first_run(reports), F.col("run.properties.proofObligations"), OBLIGATION)
+    rows = _exploded(_first_run(reports), _elements(F.col("run"), "properties.proofObligations"), OBLIGATION)
     e = F.col("e")
     return rows.select(
         *REPORT, F.col("ordinal").cast("int").alias("ordinal"), F.lit("").alias("file"),
@@ -181,7 +199,7 @@ def sarif_report_obligations(reports: DataFrame) -> DataFrame:
 def sarif_declared_counts(reports: DataFrame) -> DataFrame:
     """SARIF declares only the obligation total: the size of the first run's array."""
     runs = _first_run(reports)
-    obligations = F.col("run.properties.proofObligations")
+    obligations = _elements(F.col("run"), "properties.proofObligations")
     count = F.when(F.col("has_run"), F.when(obligations.isNotNull(), F.size(obligations)).otherwise(0))
     null_int = F.lit(None).cast("int")
     return runs.select(*REPORT, null_int.alias("files"), null_int.alias("violations"),

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from codegauge.functions.text import utf16_length
+from codegauge.operators.lines import line_facts
 
 _LETTER = r"\p{L}\p{Nl}"
 _WORD_REST = r"\p{L}\p{Nl}\p{Mn}\p{Mc}\p{Nd}\p{Pc}"
@@ -51,7 +52,8 @@ RESERVED_WORDS = (
 )
 
 
-def _kind(piece):
+def token_kind(piece):
+    """The kind of a piece that LEXEME cut out of a line."""
     # Possessive runs keep Java's regex engine from recursing once per character
     # on very long strings.
     return (F.when(piece.startswith("--"), F.lit("comment"))
@@ -63,23 +65,38 @@ def _kind(piece):
             .otherwise(F.lit("delimiter")))
 
 
-def source_tokens(lines: DataFrame) -> DataFrame:
-    """project_id, path, line, start_offset, end_offset, kind, text.
+def source_elements(lines: DataFrame) -> DataFrame:
+    """project_id, path, line, start_offset, end_offset, kind, text, width, tab_at, tail_at.
 
-    Offsets are 0-based, end-exclusive UTF-16 positions within the line.  The
-    running sum is a window per line; lines arrive partitioned by file, so the
-    window needs no further shuffle.
+    One pass over the lines gives a row of kind 'line' for each line, with what
+    the line rules ask of it, and a row for each of its tokens.  Offsets are
+    0-based, end-exclusive UTF-16 positions within the line.  The running sum is
+    a window per line; lines arrive partitioned by file, so the window needs no
+    further shuffle.
     """
-    pieces = lines.select(
-        "project_id", "path", "line",
-        F.posexplode(F.regexp_extract_all(F.col("text"), F.lit(LEXEME), 0)).alias("pos", "text"))
+    # The line itself comes first, its pieces after it.
+    pieces = lines.select("project_id", "path", "line", F.posexplode(F.array_prepend(
+        F.regexp_extract_all(F.col("text"), F.lit(LEXEME), 0), F.col("text"))).alias("pos", "text"))
     per_line = Window.partitionBy("project_id", "path", "line").orderBy("pos")
-    sized = pieces.withColumn("width", utf16_length(F.col("text")))
-    offsets = sized.withColumn(
-        "end_offset", F.sum("width").over(per_line.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
-    return (offsets
-            .withColumn("kind", _kind(F.col("text")))
+    whole, text = F.col("pos") == 0, F.col("text")
+    offsets = (pieces.withColumn("size", utf16_length(text))
+               .withColumn("end_offset", F.when(whole, F.col("size")).otherwise(
+                   F.sum(F.when(~whole, F.col("size"))).over(per_line.rowsBetween(Window.unboundedPreceding, 0))).cast("int")))
+    return (offsets.withColumn("kind", F.when(whole, F.lit("line")).otherwise(token_kind(text)))
             .where(F.col("kind") != "blank")
-            .select("project_id", "path", "line",
-                    (F.col("end_offset") - F.col("width")).cast("int").alias("start_offset"),
-                    "end_offset", "kind", "text"))
+            .select("project_id", "path", "line", (F.col("end_offset") - F.col("size")).cast("int").alias("start_offset"),
+                    "end_offset", "kind", F.when(~whole, text).alias("text"),
+                    *[F.when(whole, fact).alias(name) for name, fact in line_facts(text).items()]))
+
+
+TOKEN_COLUMNS = ["project_id", "path", "line", "start_offset", "end_offset", "kind", "text"]
+
+
+def tokens_of(elements: DataFrame) -> DataFrame:
+    """The tokens among ``elements``."""
+    return elements.where(F.col("kind") != "line").select(*TOKEN_COLUMNS)
+
+
+def source_tokens(lines: DataFrame) -> DataFrame:
+    """project_id, path, line, start_offset, end_offset, kind, text of every token."""
+    return tokens_of(source_elements(lines))

@@ -1,8 +1,9 @@
 """Source analysis: main Ada files in, built-in rule issues out.
 
 ``SourceAnalysis`` wires the operators of the source pipeline together over one
-set of input tables.  Every attribute is a lazy DataFrame; Spark plans and
-runs only what a caller asks for.
+set of input tables.  What several results need (the elements of all files, the
+exception handlers, the metrics, the active rules) is stored once, when it is
+first asked for; everything else is a lazy DataFrame over these tables.
 """
 
 from __future__ import annotations
@@ -14,14 +15,13 @@ from pyspark.sql import functions as F
 
 from codegauge.operators import rules as R
 from codegauge.operators.anchor import anchor_ranges, builtin_range
-from codegauge.operators.constructs import source_constructs
+from codegauge.operators.constructs import constructs_of, handlers_of, mark_constructs
 from codegauge.operators.highlights import copy_detection_tokens, syntax_highlights
 from codegauge.operators.lines import source_lines
-from codegauge.operators.metrics import (file_complexity, file_line_metrics, file_metrics,
-                                         file_structure_metrics)
-from codegauge.operators.tokens import source_tokens
+from codegauge.operators.metrics import file_metrics
+from codegauge.operators.tokens import source_elements, tokens_of
 from codegauge.sources.files import main_source_files, source_quarantine
-from codegauge.session import materialize
+from codegauge.session import store_rows
 from codegauge.sources.tables import CodeTables
 
 ISSUE_COLUMNS = ["project_id", "path", "engine", "rule_id", "type", "severity", "quality", "impact",
@@ -52,38 +52,37 @@ class SourceAnalysis:
     def quarantine(self) -> DataFrame:
         return source_quarantine(self.tables.projects, self.tables.source_files)
 
+    @cached_property
+    def elements(self) -> DataFrame:
+        """Lines, tokens and constructs of all files: the sources are read, shuffled and lexed once, for this table."""
+        return store_rows(mark_constructs(source_elements(source_lines(self.sources))))
+
+    @cached_property
+    def handlers(self) -> DataFrame:
+        return store_rows(handlers_of(self.elements))
+
     @cached_property
     def lines(self) -> DataFrame:
-        return source_lines(self.sources)
+        """project_id, path, line and width of every line."""
+        return self.elements.where(F.col("kind") == "line").select("project_id", "path", "line", "width")
 
     @cached_property
     def tokens(self) -> DataFrame:
-        return materialize(source_tokens(self.lines))
+        return tokens_of(self.elements)
 
     @cached_property
     def constructs(self) -> DataFrame:
-        return source_constructs(self.tokens)
+        return constructs_of(self.elements, self.handlers)
 
     @cached_property
     def active(self) -> DataFrame:
         t = self.tables
-        return R.effective_rules(t.projects, t.rule_catalog, t.rule_overrides)
-
-    @cached_property
-    def line_metrics(self) -> DataFrame:
-        return file_line_metrics(self.sources, self.tokens)
-
-    @cached_property
-    def structure_metrics(self) -> DataFrame:
-        return file_structure_metrics(self.sources, self.constructs)
-
-    @cached_property
-    def complexity(self) -> DataFrame:
-        return file_complexity(self.sources, self.constructs)
+        return store_rows(R.effective_rules(t.projects, t.rule_catalog, t.rule_overrides))
 
     @cached_property
     def metrics(self) -> DataFrame:
-        return file_metrics(self.sources, self.tokens, self.constructs)
+        """The published metrics of every file, and its first line of code."""
+        return store_rows(file_metrics(self.elements, self.handlers))
 
     @cached_property
     def highlights(self) -> DataFrame:
@@ -93,50 +92,12 @@ class SourceAnalysis:
     def cpd_tokens(self) -> DataFrame:
         return copy_detection_tokens(self.tokens)
 
-    # --- the eleven rules -------------------------------------------------
-    def long_lines(self) -> DataFrame:
-        return R.long_line_violations(self.lines, self.active)
-
-    def tabs(self) -> DataFrame:
-        return R.tab_violations(self.lines, self.active)
-
-    def trailing_whitespace(self) -> DataFrame:
-        return R.trailing_whitespace_violations(self.lines, self.active)
-
-    def todo_comments(self) -> DataFrame:
-        return R.todo_comment_violations(self.tokens, self.active)
-
-    def gotos(self) -> DataFrame:
-        return R.goto_violations(self.constructs, self.active)
-
-    def suppress_pragmas(self) -> DataFrame:
-        return R.suppress_pragma_violations(self.constructs, self.active)
-
-    def swallowed_exceptions(self) -> DataFrame:
-        return R.swallowed_exception_violations(self.constructs, self.active)
-
-    def package_uses(self) -> DataFrame:
-        return R.package_use_violations(self.constructs, self.active)
-
-    def address_attributes(self) -> DataFrame:
-        return R.address_attribute_violations(self.constructs, self.active)
-
-    def long_files(self) -> DataFrame:
-        return R.long_file_violations(self.line_metrics, self.active)
-
-    def complex_files(self) -> DataFrame:
-        return R.complex_file_violations(self.complexity, self.tokens, self.active)
-
     def violations(self) -> DataFrame:
         """All built-in rule violations as one bag (nothing de-duplicated)."""
-        parts = [self.long_lines(), self.tabs(), self.trailing_whitespace(), self.todo_comments(),
-                 self.gotos(), self.suppress_pragmas(), self.swallowed_exceptions(),
-                 self.package_uses(), self.address_attributes(), self.long_files(),
-                 self.complex_files()]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        in_elements = R.line_rules() | R.comment_rules() | R.construct_rules("construct")
+        return (R.violations(self.elements, self.active, in_elements)
+                .unionByName(R.violations(self.handlers, self.active, R.handler_rules()))
+                .unionByName(R.violations(self.metrics, self.active, R.file_rules())))
 
     def anchored(self, violations: DataFrame | None = None) -> DataFrame:
         """Violations with their range fitted onto a real line."""

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codegauge.operators.rules import VIOLATION_COLUMNS
+from codegauge.operators import metrics as M
+from codegauge.operators import rules as R
+from codegauge.operators.duplicates import duplicate_blocks as blocks
+from codegauge.operators.highlights import copy_detection_tokens as images
+from codegauge.operators.highlights import syntax_highlights as highlights
+from codegauge.operators.lines import source_lines as lines_of
+from codegauge.operators.tokens import source_elements
+from codegauge.operators.tokens import source_tokens as lex
 from codegauge.plans.analyze import SourceAnalysis
 from codegauge.sources.tables import read_tables
 
@@ -25,11 +32,13 @@ def source_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis(spark, data_dir).lines
+    """Every physical line of every main Ada file."""
+    return lines_of(analysis(spark, data_dir).sources)
 
 
 def source_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis(spark, data_dir).tokens
+    """Every Ada lexical element, with its place."""
+    return lex(source_lines(spark, data_dir))
 
 
 def source_constructs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,68 +50,86 @@ def effective_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copy_detection_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis(spark, data_dir).cpd_tokens
+    return images(source_tokens(spark, data_dir))
 
 
 def syntax_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis(spark, data_dir).highlights
+    return highlights(source_tokens(spark, data_dir))
 
 
 def file_line_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis(spark, data_dir).line_metrics
+    return M.file_line_metrics(source_elements(source_lines(spark, data_dir)))
+
+
+def file_metrics(spark: SparkSession, data_dir: str, columns: list[str] = M.FILE_METRICS) -> DataFrame:
+    """Size, comments, statements, subprograms and complexity of every main Ada file."""
+    return analysis(spark, data_dir).metrics.select("project_id", "path", *columns)
 
 
 def file_structure_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis(spark, data_dir).structure_metrics
+    return file_metrics(spark, data_dir, M.STRUCTURE_METRICS)
 
 
 def file_complexity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis(spark, data_dir).complexity
+    return file_metrics(spark, data_dir, ["complexity"])
+
+
+def _line_rule(rule_id: str):
+    def query(spark: SparkSession, data_dir: str) -> DataFrame:
+        a = analysis(spark, data_dir)
+        return R.line_violations(lines_of(a.sources), a.active, rule_id)
+    return query
 
 
-def file_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis(spark, data_dir).metrics
+def _construct_rule(rule_id: str):
+    def query(spark: SparkSession, data_dir: str) -> DataFrame:
+        a = analysis(spark, data_dir)
+        return R.violations(a.elements, a.active, {rule_id: R.construct_rules("construct")[rule_id]})
+    return query
 
 
-def _rule(method: str):
+def _file_rule(rule_id: str):
     def query(spark: SparkSession, data_dir: str) -> DataFrame:
-        return getattr(analysis(spark, data_dir), method)().select(*VIOLATION_COLUMNS)
-    query.__name__ = method
+        a = analysis(spark, data_dir)
+        return R.violations(a.metrics, a.active, {rule_id: R.file_rules()[rule_id]})
     return query
 
 
-long_line_violations = _rule("long_lines")
-tab_violations = _rule("tabs")
-trailing_whitespace_violations = _rule("trailing_whitespace")
-todo_comment_violations = _rule("todo_comments")
-goto_violations = _rule("gotos")
-suppress_pragma_violations = _rule("suppress_pragmas")
-swallowed_exception_violations = _rule("swallowed_exceptions")
-package_use_violations = _rule("package_uses")
-address_attribute_violations = _rule("address_attributes")
-long_file_violations = _rule("long_files")
-complex_file_violations = _rule("complex_files")
+long_line_violations = _line_rule(R.LONG_LINE)
+tab_violations = _line_rule(R.TAB)
+trailing_whitespace_violations = _line_rule(R.TRAILING_WHITESPACE)
+goto_violations = _construct_rule(R.GOTO)
+suppress_pragma_violations = _construct_rule(R.SUPPRESS_PRAGMA)
+package_use_violations = _construct_rule(R.PACKAGE_USE)
+address_attribute_violations = _construct_rule(R.ADDRESS_ATTRIBUTE)
+long_file_violations = _file_rule(R.LONG_FILE)
+complex_file_violations = _file_rule(R.COMPLEX_FILE)
+
+
+def todo_comment_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = analysis(spark, data_dir)
+    return R.violations(lex(lines_of(a.sources)), a.active, R.comment_rules())
+
+
+def swallowed_exception_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = analysis(spark, data_dir)
+    return R.violations(a.handlers, a.active, R.handler_rules())
 
 
 def long_line_effort_by_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Over-long lines per project: how many, in how many files, and the fixing effort."""
     a = analysis(spark, data_dir)
+    long_lines = R.line_violations(lines_of(a.sources), a.active, R.LONG_LINE)
     effort = a.tables.rule_catalog.where(F.col("rule_id") == "ADA001").select("effort_min").scalar()
-    return (a.long_lines().groupBy("project_id")
+    return (long_lines.groupBy("project_id")
             .agg(F.count("*").alias("issues"), F.count_distinct("path").alias("files"))
             .select("project_id", "issues", "files",
                     (F.col("issues") * effort).cast("long").alias("effort_min")))
 
 
-def analyze_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every built-in issue of every main Ada file, anchored, with rule metadata."""
-    return analysis(spark, data_dir).issues()
-
-
 def duplicate_blocks(spark: SparkSession, data_dir: str, min_tokens: int = 100) -> DataFrame:
     """Line ranges of code repeated elsewhere in the same project."""
-    from codegauge.operators.duplicates import duplicate_blocks as blocks
-    return blocks(analysis(spark, data_dir).cpd_tokens, min_tokens)
+    return blocks(copy_detection_tokens(spark, data_dir), min_tokens)
 
 
 def duplicate_blocks_small_windows(spark: SparkSession, data_dir: str) -> DataFrame:

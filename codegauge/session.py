@@ -73,24 +73,3 @@ def store_rows(df):
     folder = f"{checkpoint_root(df.sparkSession)}/rows/{uuid.uuid4().hex}"
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
-def materialize(df):
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
-
-    Used for intermediates that feed many per-file outputs (the token table
-    and the construct table): later plans start from the stored
-    rows instead of re-deriving them, a lost executor re-reads them instead of
-    recomputing, and the stored rows keep their partitioning by file.
-    """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    # An adaptive plan reports its partitioning only after it has run, so the
-    # stored rows would forget that they are grouped by file.  The storing job
-    # is planned statically; its single shuffle is keyed by file, not skewed.
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", adaptive)

@@ -38,6 +38,19 @@ def _under(path: Column, dirs: Column) -> Column:
                     lambda d: (d == ".") | path.startswith(F.concat(d, F.lit("/"))))
 
 
+def selected_sources(projects: DataFrame, files: DataFrame) -> DataFrame:
+    """Those of ``files`` (project_id, rel_path and more) that pass every selection test."""
+    settings = bounded_broadcast(projects.select(
+        "project_id", "source_dirs", "test_dirs",
+        project_suffixes(F.col("file_suffixes")).alias("suffixes")))
+    path = F.col("rel_path")
+    return (files
+            .join(settings, "project_id")
+            .where(_under(path, F.col("source_dirs"))
+                   & ~_under(path, F.col("test_dirs"))
+                   & F.exists("suffixes", lambda s: F.lower(path).endswith(s))))
+
+
 def candidate_sources(projects: DataFrame, source_files: DataFrame) -> DataFrame:
     """Distinct (project_id, rel_path) rows that pass every selection test.
 
@@ -46,15 +59,9 @@ def candidate_sources(projects: DataFrame, source_files: DataFrame) -> DataFrame
     the single shuffle of the source pipeline and hash-partitions the files by
     (project_id, path), which every later per-file window reuses.
     """
-    settings = bounded_broadcast(projects.select(
-        "project_id", "source_dirs", "test_dirs",
-        project_suffixes(F.col("file_suffixes")).alias("suffixes")))
-    path = F.col("rel_path")
-    selected = (source_files
-                .join(settings, "project_id")
-                .where(_under(path, F.col("source_dirs"))
-                       & ~_under(path, F.col("test_dirs"))
-                       & F.exists("suffixes", lambda s: F.lower(path).endswith(s))))
+    # Lexing a file costs far more than moving it, so the partitions are not merged by their bytes.
+    parts = int(source_files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    selected = selected_sources(projects, source_files).repartition(parts, "project_id", "rel_path")
     # Copies of one file are identical; keep the newest deterministically.
     latest = F.max_by(F.struct("abs_path", "modified_at", "size_bytes", "content", "file_id"),
                       F.struct("modified_at", "file_id"))

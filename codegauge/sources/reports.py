@@ -39,9 +39,13 @@ def report_inventory(projects: DataFrame, manifest: DataFrame, report_files: Dat
     status is 'missing' (no such file), 'empty' (no bytes or only whitespace),
     'not_utf8' or 'ok'; content is the decoded text of usable reports.
     """
-    files = (report_files.groupBy("project_id", F.col("abs_path").alias("resolved_path"))
+    listed = listed_reports(projects, manifest)
+    # Only listed files are looked at: the contents of the others are never dealt out.
+    wanted = bounded_broadcast(listed.select("project_id", F.col("resolved_path").alias("abs_path")).distinct())
+    files = (report_files.join(wanted, ["project_id", "abs_path"], "left_semi")
+             .groupBy("project_id", F.col("abs_path").alias("resolved_path"))
              .agg(F.any_value("content").alias("bytes")))
-    joined = listed_reports(projects, manifest).join(files, ["project_id", "resolved_path"], "left")
+    joined = listed.join(files, ["project_id", "resolved_path"], "left")
     text = F.col("bytes").cast("string")
     status = (F.when(F.col("bytes").isNull(), F.lit("missing"))
               .when(F.octet_length("bytes") == 0, F.lit("empty"))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from codegauge.operators import structured_reports as sr
 from codegauge.operators.anchor import anchor_ranges, imported_range
-from codegauge.operators.console_reports import console_declared_counts
+from codegauge.operators.console_reports import console_declared_counts, console_findings, console_obligations, has_console_entries
 from codegauge.operators.duplicates import duplicate_blocks
-from codegauge.operators.test_reports import junit_test_totals, xml_problem
+from codegauge.operators.test_reports import junit_test_totals, text_test_totals, xml_problem
 
 
 def reports(spark, *contents):
@@ -28,6 +28,21 @@ def test_a_repeated_key_costs_no_finding(spark):
     assert sr.sarif_declared_counts(reports(spark, sarif)).first().obligations == 1
 
 
+def test_a_string_is_no_object(spark):
+    inner = json.dumps({"file": "x", "id": "r", "kind": "k", "ruleId": "r", "locations": [{}]})
+    elements = [inner, {"file": "y", "id": "s", "kind": "l"}, " " + inner, 7]
+    found = sr.json_report_findings(reports(spark, json.dumps({"findings": elements}))).orderBy("ordinal")
+    assert [r.file for r in found.collect()] == ["", "y", "", ""]
+    found = sr.json_report_obligations(reports(spark, json.dumps({"proofObligations": elements}))).orderBy("ordinal")
+    assert [r.kind for r in found.collect()] == ["", "l", "", ""]
+    sarif = reports(spark, json.dumps({"runs": [{"tool": {"driver": {"rules": elements}}, "results": elements,
+                                                 "properties": {"proofObligations": elements}}]}), json.dumps({"runs": [inner]}), '{"runs":[]}')
+    assert {r.rule_id for r in sr.sarif_rule_descriptions(sarif).collect()} == {"", "s"}
+    assert sr.sarif_report_findings(sarif).count() == 0
+    assert [r.kind for r in sr.sarif_report_obligations(sarif).orderBy("ordinal").collect()] == ["", "l", "", ""]
+    assert [r.obligations for r in sr.sarif_declared_counts(sarif).orderBy("report_id").collect()] == [4, 0, None]
+
+
 def test_a_large_report_keeps_all_findings(spark):
     finding = json.dumps({"file": "a.adb", "line": 1, "message": "m" * 1000})
     large = reports(spark, "x").withColumn("content", F.concat(F.lit('{"findings":['), F.repeat(F.lit(finding + ","), 139_999), F.lit(finding + "]}")))
@@ -79,3 +94,47 @@ def test_duplicates_match_brute_force(spark, size):
             run = [line for _, line in run]
             want.add((f, run[0], run[-1]))
     assert {(r.path, r.start_line, r.end_line) for r in got.collect()} == want
+
+
+@pytest.mark.parametrize("line,want", [
+    ("a.adb:1:2: warning: m [R]", ("a.adb", 1, 2, "warning", "m", "R")),
+    ("C:\\x y.adb:3:4: ERROR: see b:1:2: error: deep: [x] [R/2]  ", ("C:\\x y.adb:3:4: ERROR: see b", 1, 2, "error", "deep: [x]", "R/2")),
+    ("a.adb:1:2: warning: odd \u2028 and \u0085 separators [R]", ("a.adb", 1, 2, "warning", "odd \u2028 and \u0085 separators", "R")),
+    (":1:2:warning:[R]", ("", 1, 2, "warning", "", "R")),
+    ("a.adb:99999999999:2: error: m [R]", ("a.adb", None, 2, "error", "m", "R")),
+    ("1:2: warning: m [R]", None), ("a.adb:1:2: warning: m [R x]", None), ("a.adb:1:2: warning: m []", None), ("a.adb:1:2: note: m [R]", None),
+    ("a.adb:1:b: warning: m [R]", None), ("a.adb:1:2: warning: m", None), ("a.adb:1:2: warning m [R]", None)])
+def test_finding_headers(spark, line, want):
+    found = [tuple(r) for r in console_findings(reports(spark, line)).select("file", "line", "column", "level", "message", "rule_id").collect()]
+    assert found == ([want] if want else [])
+    assert reports(spark, f"log\n{line}\nend").select(has_console_entries(F.col("content"))).first()[0] == bool(want)
+
+
+@pytest.mark.parametrize("line,want", [
+    ("    a.adb:1:2 [k] unproved", ("a.adb", 1, 2, "k", "unproved")),
+    ("\t   my dir/a:b.adb:1:2\t[Range/Check]  proved-safe \t", ("my dir/a:b.adb", 1, 2, "Range/Check", "proved-safe")),
+    ("        a.adb:1:2 [k] unproved", None), ("   a.adb:1:2 [k] unproved", None), ("    a.adb:1:2 [k k] unproved", None),
+    ("    a.adb:1:2 [k] two words", None), ("    a.adb:1:2[k] unproved", None), ("    a.adb:1 [k] unproved", None), ("    [k] unproved", None)])
+def test_obligation_headers(spark, line, want):
+    log = f"{line}\n      Method:  x : y \n       why: too deep\n      why:\n      other: z\n      blocked AT:b"
+    found = console_obligations(reports(spark, log)).collect()
+    assert [(r.file, r.line, r.column, r.kind, r.outcome) for r in found] == ([want] if want else [])
+    assert [(r.method, r.why, r.blocking_expression) for r in found] == ([("x : y", "", "b")] if want else [])
+
+
+@pytest.mark.parametrize("line,want", [
+    ("quality: Security (Low)", ("Security", "Low")), ("\t QUALITY:a(b) ", ("a", "b")), ("quality: a (b) c", ("", "")),
+    ("quality: (b)", ("", "b")), ("quality: a (b) (c)", ("", "")), ("quality a (b)", ("", ""))])
+def test_quality_lines(spark, line, want):
+    found = console_findings(reports(spark, f"a.adb:1:2: warning: m [R]\n{line}")).first()
+    assert (found.quality, found.quality_severity) == want
+
+
+def test_text_results(spark):
+    passed = "src/a b.ads:12:4: info: corresponding test PASSED"
+    text = "\x0b".join([f"{passed} (1.5 s)", f"{passed} (2s)\u2028x.ads:1:2:  (case (1) error: Corresponding Test failed. (0.25 s) ",
+                        "x.ads:1:2: (a b) error: corresponding test CRASHED (1. s)"])
+    lost = ["x.ads:1:2: info: corresponding test passedly", "x.ads:1: info: corresponding test PASSED", ":1:2: info: corresponding test PASSED",
+            "x.ads:1:2: warning: corresponding test PASSED", "x.ads:1:2: info:corresponding test PASSED", "corresponding test PASSED"]
+    got = text_test_totals(reports(spark, text, "\n".join(lost))).orderBy("report_id").collect()
+    assert [(r.tests, r.failures, r.errors, r.duration_ms, r.error) for r in got] == [(4, 1, 1, 3750, None), (0, 0, 0, 0, "no results")]

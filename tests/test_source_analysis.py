@@ -1,11 +1,11 @@
 from pyspark.sql import functions as F
 
 from codegauge.operators import rules as R
-from codegauge.operators.constructs import source_constructs
+from codegauge.operators.constructs import constructs_of, handlers_of, mark_constructs, source_constructs
 from codegauge.operators.highlights import copy_detection_tokens, syntax_highlights
 from codegauge.operators.lines import source_lines
-from codegauge.operators.metrics import file_metrics
-from codegauge.operators.tokens import source_tokens
+from codegauge.operators import metrics
+from codegauge.operators.tokens import source_elements, source_tokens
 from tests.conftest import rows
 from tests.sample_ada import DRAIN, EXCLUSIONS
 
@@ -22,6 +22,16 @@ def all_rules_active(spark, maximum_line=120, maximum_file=300, maximum_complexi
     return spark.createDataFrame(data, "project_id long, rule_id string, maximum int")
 
 
+def marked(spark, *texts):
+    """The marked elements of files, and their exception handlers."""
+    elements = mark_constructs(source_elements(source_lines(sources(spark, *texts))))
+    return elements, handlers_of(elements)
+
+
+def places(found, *more):
+    return rows(found, *more, "line", "start_offset", "end_offset")
+
+
 def test_lines_keep_terminators_apart(spark):
     src = sources(spark, "a\r\nb\rc\nd\n", "")
     got = rows(source_lines(src), "path", "line", "text")
@@ -54,20 +64,17 @@ def test_tokens_cover_the_line_without_blanks(spark):
     assert "".join(rebuilt).replace("\t", " ") == line.replace("\t", " ")
 
 
-def test_reference_sample_violations_and_metrics(spark):
-    src = sources(spark, DRAIN)
-    lines = source_lines(src)
-    tokens = source_tokens(lines)
-    constructs = source_constructs(tokens)
+def test_sample_violations_and_metrics(spark):
+    elements, handlers = marked(spark, DRAIN)
     active = all_rules_active(spark)
-    found = set()
-    for fn in (R.goto_violations, R.suppress_pragma_violations, R.swallowed_exception_violations,
-               R.package_use_violations, R.address_attribute_violations):
-        found |= set(rows(fn(constructs, active), "rule_id", "line", "start_offset", "end_offset"))
-    found |= set(rows(R.todo_comment_violations(tokens, active), "rule_id", "line", "start_offset", "end_offset"))
-    assert found == {("ADA008", 1, 12, 22), ("ADA006", 3, 3, 33), ("ADA011", 4, 28, 41),
-                     ("ADA004", 6, 6, 11), ("ADA005", 9, 9, 19), ("ADA007", 16, 3, 34)}
-    m = file_metrics(src, tokens, constructs).first()
+    found = places(R.violations(elements, active, R.line_rules() | R.comment_rules() | R.construct_rules("construct")), "rule_id")
+    found += places(R.violations(handlers, active, R.handler_rules()), "rule_id")
+    assert sorted(found) == sorted([("ADA008", 1, 12, 22), ("ADA006", 3, 3, 33), ("ADA011", 4, 28, 41),
+                                    ("ADA004", 6, 6, 11), ("ADA005", 9, 9, 19), ("ADA007", 16, 3, 34)])
+    # The same rules on the table of constructs.
+    constructs = constructs_of(elements, handlers)
+    assert len(places(R.violations(constructs, active, R.construct_rules()))) == 4
+    m = metrics.file_metrics(elements, handlers).first()
     assert (m.lines, m.ncloc, m.comment_lines, m.statements, m.functions, m.complexity) == (17, 16, 2, 2, 1, 6)
 
 
@@ -94,25 +101,22 @@ def test_exclusions_are_not_counted(spark):
 def test_line_rules(spark):
     long_line = "x" * 119 + "😀"  # 121 UTF-16 units
     text = "\n".join([long_line, "a\tb\tc", "ok  ", "   ", "", "x" * 120])
-    src = sources(spark, text)
-    lines = source_lines(src)
+    lines = source_lines(sources(spark, text))
     active = all_rules_active(spark)
-    assert rows(R.long_line_violations(lines, active), "line", "start_offset", "end_offset") == [(1, 120, 121)]
-    assert rows(R.tab_violations(lines, active), "line", "start_offset", "end_offset") == [(2, 1, 2)]
-    assert rows(R.trailing_whitespace_violations(lines, active), "line", "start_offset", "end_offset") == \
-        [(3, 2, 4), (4, 0, 3)]
+    assert places(R.line_violations(lines, active, R.LONG_LINE)) == [(1, 120, 121)]
+    assert places(R.line_violations(lines, active, R.TAB)) == [(2, 1, 2)]
+    assert places(R.line_violations(lines, active, R.TRAILING_WHITESPACE)) == [(3, 2, 4), (4, 0, 3)]
+    want = [("ADA001", 1, 120, 121), ("ADA002", 2, 1, 2), ("ADA003", 3, 2, 4), ("ADA003", 4, 0, 3)]
+    assert places(R.line_violations(lines, active), "rule_id") == want
+    assert places(R.violations(marked(spark, text)[0], active, R.line_rules()), "rule_id") == want
+    assert places(R.line_violations(lines, active.where("rule_id = 'ADA002'")), "rule_id") == want[1:2]
 
 
 def test_file_rules_ignore_trailing_blank_lines(spark):
     text = "\n".join(["-- c"] * 301) + "\n\n\n"
-    src = sources(spark, text, "\n".join(["-- c"] * 300))
-    tokens = source_tokens(source_lines(src))
-    constructs = source_constructs(tokens)
-    metrics = file_metrics(src, tokens, constructs)
-    active = all_rules_active(spark)
-    got = rows(R.long_file_violations(metrics, active), "path", "line", "start_offset", "end_offset")
-    assert got == [("f0.adb", 301, 0, 1)]
-    cplx = rows(metrics, "path", "complexity")
+    measured = metrics.file_metrics(*marked(spark, text, "\n".join(["-- c"] * 300)))
+    assert places(R.violations(measured, all_rules_active(spark), R.file_rules()), "path", "rule_id") == [("f0.adb", "ADA009", 301, 0, 1)]
+    cplx = rows(measured, "path", "complexity")
     assert cplx == [("f0.adb", 1), ("f1.adb", 1)]
 
 
@@ -120,20 +124,24 @@ def test_complexity_keeps_under_case_changes_and_comments(spark):
     lower = DRAIN
     upper = DRAIN.upper().replace('"X"', '"x"')
     commented = DRAIN.replace("begin\n", "begin -- if while for and or\n")
-    src = sources(spark, lower, upper, commented)
-    tokens = source_tokens(source_lines(src))
-    metrics = file_metrics(src, tokens, source_constructs(tokens))
-    assert {r.complexity for r in metrics.collect()} == {6}
+    measured = metrics.file_metrics(*marked(spark, lower, upper, commented))
+    assert [r.complexity for r in measured.collect()] == [6, 6, 6]
 
 
 def test_complex_file_rule_reports_first_code_line(spark):
     body = "-- header\n" + "procedure P is begin\n" + "if A then null; end if;\n" * 21 + "end P;\n"
-    src = sources(spark, body)
-    tokens = source_tokens(source_lines(src))
-    metrics = file_metrics(src, tokens, source_constructs(tokens))
-    active = all_rules_active(spark)
-    assert rows(R.complex_file_violations(metrics, tokens, active), "line", "start_offset", "end_offset") == \
-        [(2, 0, 1)]
+    measured = metrics.file_metrics(*marked(spark, body))
+    assert places(R.violations(measured, all_rules_active(spark), R.file_rules()), "rule_id") == [("ADA010", 2, 0, 1)]
+
+
+def test_every_file_has_metrics(spark):
+    # an empty file, blanks, a comment on a line of code, a comment alone
+    texts = ["", "\n  \n", "null; -- c\n-- d\n\n", "-- x"]
+    measured = metrics.file_metrics(*marked(spark, *texts))
+    assert rows(measured, *metrics.FILE_METRICS, "first_code_line") == sorted([
+        (0, 0, 0, 0, 0, 1, 1), (0, 0, 0, 0, 0, 1, 1), (2, 1, 2, 0, 0, 1, 1), (1, 0, 1, 0, 0, 1, 1)])
+    plain = metrics.file_line_metrics(source_elements(source_lines(sources(spark, *texts))))
+    assert rows(plain, "path", *metrics.LINE_METRICS) == rows(measured, "path", *metrics.LINE_METRICS)
 
 
 def test_highlights_and_cpd_images(spark):
@@ -149,7 +157,7 @@ def test_highlights_and_cpd_images(spark):
 def test_todo_marker_whole_words(spark):
     text = "-- TODOS xTODO TODO_1\n-- later: todo: fix\nX := \"TODO\"; -- FIXME"
     tokens = source_tokens(source_lines(sources(spark, text)))
-    got = rows(R.todo_comment_violations(tokens, all_rules_active(spark)), "line", "start_offset", "end_offset")
+    got = places(R.violations(tokens, all_rules_active(spark), R.comment_rules()))
     assert got == [(2, 10, 14), (3, 16, 21)]
 
 
@@ -158,8 +166,7 @@ def test_very_long_string_and_blank_runs_do_not_fail(spark):
     tokens = source_tokens(source_lines(sources(spark, text)))
     kinds = rows(tokens, "line", "kind", "start_offset")
     assert (1, "string", 23) in kinds and len([k for k in kinds if k[0] == 1]) == 7
-    got = rows(R.long_line_violations(source_lines(sources(spark, text)), all_rules_active(spark)),
-               "line", "start_offset", "end_offset")
+    got = places(R.line_violations(source_lines(sources(spark, text)), all_rules_active(spark), R.LONG_LINE))
     assert got == [(1, 120, 600_026), (2, 120, 200_007)]
 
 
@@ -176,5 +183,5 @@ def test_constructs_of_odd_declarations(spark):
 def test_other_line_separators_are_no_trailing_blanks(spark):
     lines = spark.createDataFrame([(1, "a", 1, "x \u2028"), (1, "a", 2, "x \u0085"), (1, "a", 3, "x \t"), (1, "a", 4, " " * 60_000 + "x")],
                                   "project_id long, path string, line int, text string")
-    found = R.trailing_whitespace_violations(lines, all_rules_active(spark))
-    assert rows(found, "line", "start_offset", "end_offset") == [(3, 1, 3)]
+    found = R.line_violations(lines, all_rules_active(spark), R.TRAILING_WHITESPACE)
+    assert places(found) == [(3, 1, 3)]
