@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from codegauge.functions.numbers import checked_int
 from codegauge.functions.text import ctl_trim
-from codegauge.operators.report_lines import LINE_BREAK, REPORT, indent, is_number, report_lines, without_end_blanks
+from codegauge.operators.report_lines import LINE_BREAK, REPORT, indent, is_number, once, report_lines, without_end_blanks
 
 # Labels of an obligation's details, by the column each one fills.
 OBLIGATION_DETAILS = {"method": "method", "why": "why", "evidence": "evidence", "imprecision": "imprecision",
@@ -39,16 +39,21 @@ def finding_header(text: Column) -> Column:
     The rule in brackets comes off the end.  In the rest, cut at its colons,
     the last two numbers before a level name the place.
     """
+    def header(cut: Column) -> Column:
+        parts = cut.parts
+        level = lambda i: F.lower(F.regexp_replace(F.get(parts, i + 2), r"^\s+", ""))
+        opens = lambda i: is_number(F.get(parts, i)) & is_number(F.get(parts, i + 1)) & level(i).isin("warning", "error")
+        # A place has a file before it, a level and a message after it.
+        last = F.when(F.size(parts) > 4, F.array_max(F.filter(F.sequence(F.lit(1), F.size(parts) - 4), opens)))
+        return once(last, lambda at: F.when(cut.rule.isNotNull() & at.isNotNull(), F.struct(
+            *_place(parts, at), level(at).alias("level"),
+            ctl_trim(F.array_join(F.slice(parts, at + 4, F.size(parts)), ":")).alias("message"), cut.rule.alias("rule_id"))))
+
     body = without_end_blanks(text)
-    rule = _bracketed(F.concat(F.lit("["), F.substring_index(body, "[", -1)))
-    parts = F.split(F.substring(body, F.lit(1), F.length(body) - F.length(rule) - 2), ":", -1)
-    level = lambda i: F.lower(F.regexp_replace(F.get(parts, i + 2), r"^\s+", ""))
-    opens = lambda i: is_number(F.get(parts, i)) & is_number(F.get(parts, i + 1)) & level(i).isin("warning", "error")
-    # A place has a file before it, a level and a message after it.
-    at = F.when(F.size(parts) > 4, F.array_max(F.filter(F.sequence(F.lit(1), F.size(parts) - 4), opens)))
-    header = F.struct(*_place(parts, at), level(at).alias("level"),
-                      ctl_trim(F.array_join(F.slice(parts, at + 4, F.size(parts)), ":")).alias("message"), rule.alias("rule_id"))
-    return F.when(body.endswith("]") & body.contains("[") & rule.isNotNull() & at.isNotNull(), header)
+    end = F.substring_index(body, "[", -1)
+    cut = F.struct(_bracketed(F.concat(F.lit("["), end)).alias("rule"),
+                   F.split(F.substring(body, F.lit(1), F.length(body) - F.length(end) - 1), ":", -1).alias("parts"))
+    return F.when(text.contains("[") & body.endswith("]"), once(cut, header))
 
 
 def obligation_header(text: Column) -> Column:
