@@ -82,6 +82,17 @@ def test_matches_brute_force(spark, monkeypatch, word_share):
     assert_same(scored(spark, rows), brute_force(rows))
 
 
+@pytest.mark.parametrize("context_share", [1, 30, 400])
+def test_rare_contexts_count(spark, monkeypatch, context_share):
+    rng = random.Random(context_share)
+    words = ["the", "then", "that", "Théo", "\x00\x00", "aaaaaaaa"]
+    rows = [(i, " ".join(rng.choice(words) for _ in range(rng.choice([0, 1, 5, 40])))) for i in range(60)]
+    rows += [(100 + i, f"only{i} ~{i * i}\n") for i in range(30)] + [(7, "again again")] * 2 + [(None, "no id"), (200, None)]
+    monkeypatch.setattr(M, "SLICE", 300)
+    monkeypatch.setattr(M, "CONTEXT_SHARE", context_share)
+    assert_same(scored(spark, rows), brute_force(rows))
+
+
 def test_probabilities_add_up(spark, monkeypatch):
     texts = ["the cat sat on the mat", "the cat ate", "a cat naps on a mat"] * 3
     df = spark.createDataFrame([(t,) for t in texts], "text string")
