@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from codegauge.operators.lines import LINE_BREAK
 from codegauge.operators.rules import TAB, TRAILING_WHITESPACE
-from codegauge.operators.tokens import LEXEME, token_kind
+
+# Comments, string literals, character literals (none starts after a word, ')' or ']') and the text between them.
+PIECE = "|".join([r"--[\s\S]*+", r'"(?:[^"]++|"")*+"', r"(?<![\p{L}\p{Nl}\p{Mn}\p{Mc}\p{Nd}\p{Pc})\]])'[\s\S]'", r"""[^-"']++""", r"[\s\S]"])
 
 
 def without_tabs(line: Column, tab_width: int) -> Column:
@@ -17,8 +19,9 @@ def without_tabs(line: Column, tab_width: int) -> Column:
     alone tells how many spaces the next one needs.
     """
     # No line holds a line feed, which therefore can mark the tabs to replace.
-    pieces = F.transform(F.regexp_extract_all(line, F.lit(LEXEME), 0),
-                         lambda p: F.when(token_kind(p).isin("string", "char"), p).otherwise(F.translate(p, "\t", "\n")))
+    quoted = lambda piece: F.substring(piece, 1, 1).isin('"', "'") & (F.length(piece) > 1)
+    pieces = F.transform(F.regexp_extract_all(line, F.lit(PIECE), 0),
+                         lambda p: F.when(quoted(p), p).otherwise(F.translate(p, "\t", "\n")))
     parts = F.split(F.array_join(pieces, ""), "\n", -1)
     return F.array_join(F.transform(parts, lambda part, i: F.when(i == F.size(parts) - 1, part).otherwise(
         F.concat(part, F.repeat(F.lit(" "), F.lit(tab_width) - F.length(part) % tab_width)))), "")

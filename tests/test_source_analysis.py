@@ -78,6 +78,24 @@ def test_sample_violations_and_metrics(spark):
     assert (m.lines, m.ncloc, m.comment_lines, m.statements, m.functions, m.complexity) == (17, 16, 2, 2, 1, 6)
 
 
+def test_constructs_need_no_sorted_tokens(spark):
+    plan = mark_constructs(source_elements(source_lines(sources(spark, DRAIN))))._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and "Window" not in plan and "Exchange" not in plan
+
+
+def test_files_may_come_in_several_batches(spark):
+    texts = [DRAIN, "", "-- é\n" + DRAIN, "X", DRAIN]
+    whole = rows(constructs_of(*marked(spark, *texts)))
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    try:
+        spark.conf.set(size, 5)
+        assert rows(constructs_of(*marked(spark, *texts))) == whole
+    finally:
+        spark.conf.set(size, before)
+    assert len([c for c in whole if c[2] == "handler"]) == 3
+
+
 def test_exclusions_are_not_counted(spark):
     src = sources(spark, EXCLUSIONS)
     tokens = source_tokens(source_lines(src))
