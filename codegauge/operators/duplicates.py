@@ -24,18 +24,22 @@ def duplicate_blocks(cpd_tokens: DataFrame, min_tokens: int = DEFAULT_MIN_TOKENS
     k = int(min_tokens)
     if k < 1:
         raise ValueError("min_tokens must be positive")
-    order = Window.partitionBy(*FILE).orderBy("line", "start_offset")
-    hashed = cpd_tokens.select(*FILE, "line", "start_offset", F.xxhash64("image").alias("h"))
+    # Two numbers share one column where rows move or are sorted: first the line and offset of a token, then both lines of a window.
+    pair = lambda high, low: F.shiftleft(high.cast("long"), 32) + low
+    order = Window.partitionBy(*FILE).orderBy("at")
+    hashed = cpd_tokens.select(*FILE, pair(F.col("line"), F.col("start_offset")).alias("at"), F.xxhash64("image").alias("h"))
     size = 1
     while 2 * size <= k:
         hashed = hashed.withColumn("h", F.xxhash64("h", F.lead("h", size).over(order)))
         size *= 2
-    keyed = hashed.select(*FILE, F.col("line").alias("start_line"), F.lead("line", k - 1).over(order).alias("end_line"),
-                          F.xxhash64("h", F.lead("h", k - size).over(order)).alias("h")).where("end_line is not null")
-    key = ["project_id", "h"]
-    repeated = keyed.groupBy(*key).count().where(F.col("count") > 1).drop("count")
-    covered = keyed.join(repeated, key, "left_semi").select(*FILE, "start_line", "end_line")
-    return merge_ranges(covered)
+    keyed = (hashed.select(*FILE, "at", F.shiftright(F.lead("at", k - 1).over(order), 32).alias("end_line"),
+                           F.xxhash64("h", F.lead("h", k - size).over(order)).alias("h")).where("end_line is not null")
+             .select(*FILE, pair(F.shiftright("at", 32), F.col("end_line")).alias("lines"), "h"))
+    # Windows move once to where equal ones meet, each with its lines.
+    alike = Window.partitionBy("project_id", "h")
+    covered = keyed.withColumn("occurrences", F.count("*").over(alike)).where("occurrences > 1").select(*FILE, "lines").distinct()
+    return merge_ranges(covered.select(*FILE, F.shiftright("lines", 32).alias("start_line"),
+                                       F.col("lines").bitwiseAND(0xFFFFFFFF).alias("end_line")))
 
 
 def merge_ranges(ranges: DataFrame) -> DataFrame:

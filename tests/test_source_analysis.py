@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from codegauge.operators import rules as R
 from codegauge.operators.constructs import constructs_of, handlers_of, mark_constructs, source_constructs
+from codegauge.operators.duplicates import duplicate_blocks
 from codegauge.operators.highlights import copy_detection_tokens, syntax_highlights
 from codegauge.operators.lines import source_lines
 from codegauge.operators import metrics
@@ -194,6 +195,14 @@ def test_few_elements_tell_as_much_as_all(spark):
     assert rows(tokens_of(few), *columns) == rows(every.where("kind != 'line'"), *columns)
 
 
+def test_windows_meet_without_a_join(spark):
+    copied = "A := B;\nC := D;\n"
+    tokens = copy_detection_tokens(source_tokens(source_lines(sources(spark, copied + "X;", "Y;\n" + copied, "Z;"))))
+    found = duplicate_blocks(tokens, 8)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    assert rows(found, "path", "start_line", "end_line") == [("f0.adb", 1, 2), ("f1.adb", 2, 3)]
+
+
 def test_todo_marker_whole_words(spark):
     text = "-- TODOS xTODO TODO_1\n-- later: todo: fix\nX := \"TODO\"; -- FIXME"
     tokens = source_tokens(source_lines(sources(spark, text)))
