@@ -84,6 +84,16 @@ def test_constructs_need_no_sorted_tokens(spark):
     assert "Sort" not in plan and "Window" not in plan and "Exchange" not in plan
 
 
+def test_handlers_need_no_shuffle(spark):
+    nested = ("begin null; exception when A => begin null; exception when others => null; end; when B => X; when others => if C then null; end if; end;\n"
+              "begin X; exception when others => null; end;")
+    found = marked(spark, nested, "exception when others => null; end;")[1]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and "Window" not in plan and "Exchange" not in plan
+    assert rows(found, "path", "line", "has_others", "has_null") == sorted([
+        ("f0.adb", 1, False, False), ("f0.adb", 1, True, True), ("f0.adb", 1, False, False), ("f0.adb", 1, True, False), ("f0.adb", 2, True, True)])
+
+
 def test_files_may_come_in_several_batches(spark):
     texts = [DRAIN, "", "-- é\n" + DRAIN, "X", DRAIN]
     whole = rows(constructs_of(*marked(spark, *texts)))
