@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from codegauge.operators import rules as R
+from codegauge.operators.anchor import line_lengths
 from codegauge.operators.constructs import constructs_of, handlers_of, mark_constructs, source_constructs
 from codegauge.operators.duplicates import duplicate_blocks
 from codegauge.operators.highlights import copy_detection_tokens, syntax_highlights
@@ -205,6 +206,23 @@ def test_few_elements_tell_as_much_as_all(spark):
     assert rows(tokens_of(few), *columns) == rows(every.where("kind != 'line'"), *columns)
 
 
+def test_whole_sources_tell_as_much_as_their_lines(spark):
+    # made up: each kind of line break, odd numbers, quotes and delimiters, characters beyond ASCII
+    src = sources(spark, DRAIN.replace("\n", "\r\n"), "", "\r\rX : Y := 16#FF#E1 + 1.5;\t \r\n1__2abc _x ...=>>= 1..5 \"a\"\"b\" 'c' T'('d')\n", "é😀\t-- \"😀 \n\"x", EXCLUSIONS)
+    whole, lines = (source_elements(df) for df in (src, source_lines(src)))
+    assert rows(whole) == rows(lines)
+    tokens = whole.where("path = 'f2.adb' and line = 4").orderBy("start_offset").where("kind != 'line'").select("text").collect()
+    assert [r.text for r in tokens] == ["1", "_", "_", "2", "abc", "_", "x", "..", ".", "=>", ">=", "1", "..", "5", '"a""b"', "'c'", "T", "'", "(", "'d'", ")"]
+    assert rows(source_tokens(src.withColumn("content", F.lit(None).cast("string")))) == []
+
+
+def test_line_widths_need_no_shuffle(spark):
+    src = sources(spark, "é😀\n\nabc", "", "x")
+    found = line_lengths(source_elements(src))
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert rows(found) == rows(line_lengths(source_lines(src))) == [(1, "f0.adb", 3, [3, 0, 3]), (1, "f1.adb", 1, [0]), (1, "f2.adb", 1, [1])]
+
+
 def test_windows_meet_without_a_join(spark):
     copied = "A := B;\nC := D;\n"
     tokens = copy_detection_tokens(source_tokens(source_lines(sources(spark, copied + "X;", "Y;\n" + copied, "Z;"))))
