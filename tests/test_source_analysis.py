@@ -223,6 +223,12 @@ def test_line_widths_need_no_shuffle(spark):
     assert rows(found) == rows(line_lengths(source_lines(src))) == [(1, "f0.adb", 3, [3, 0, 3]), (1, "f1.adb", 1, [0]), (1, "f2.adb", 1, [1])]
 
 
+def test_plain_code_takes_one_element_a_line(spark):
+    few = mark_constructs(telling_elements(sources(spark, "X := 1;\n\nY := 2; -- c\n")))
+    assert rows(few, "line", "kind", "has_code") == [(1, "line", True), (2, "line", False), (3, "comment", None), (3, "line", True), (4, "line", False)]
+    assert rows(metrics.file_metrics(few, handlers_of(few)), *metrics.LINE_METRICS, "first_code_line") == [(3, 2, 1, 1)]
+
+
 def test_windows_meet_without_a_join(spark):
     copied = "A := B;\nC := D;\n"
     tokens = copy_detection_tokens(source_tokens(source_lines(sources(spark, copied + "X;", "Y;\n" + copied, "Z;"))))
